@@ -95,3 +95,11 @@ def count_label(text: str, n: Column) -> Column:
 def time_of_day_label(column: Column) -> Column:
     """Time of day as ``HH:mm:ss:SSS``."""
     return F.date_format(column, "HH:mm:ss:SSS")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def epoch_micros(column: Column) -> Column:
+    """Microseconds since 1970-01-01 of a ``timestamp_ntz``, without any time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), column)

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statewright.functions.predicates import valid_events
+from statewright.functions.timestamps import epoch_micros
 from statewright.spec import WIDGETS, EventLogSpec
 
 Ties = Literal["max_trip", "all"]
@@ -246,7 +247,7 @@ def cancelled(log: DataFrame, spec: EventLogSpec = WIDGETS) -> DataFrame:
     # before" holds exactly the strictly later events of the same side of the trip.
     window = (
         Window.partitionBy(spec.entity, spec.trip, "_side")
-        .orderBy(-F.unix_micros(F.col(spec.event_time)))
+        .orderBy(-epoch_micros(F.col(spec.event_time)))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     marked = with_side.withColumn(
@@ -269,6 +270,21 @@ def high_water_mark(log: DataFrame, spec: EventLogSpec = WIDGETS) -> DataFrame:
     return valid_events(log, spec).agg(F.max(spec.event_time).alias("high_water_mark"))
 
 
+def single_event_trips(log: DataFrame, spec: EventLogSpec = WIDGETS) -> DataFrame:
+    """(widget, trip) pairs with exactly one distinct valid event, and that event's type
+    and time.
+
+    A trip has one distinct event exactly when its smallest and largest (type, time)
+    pair agree, which one combinable aggregate finds without de-duplicating first."""
+    pair = F.struct(F.col(spec.event_type).alias("ty"), F.col(spec.event_time).alias("ts"))
+    trips = valid_events(log, spec).groupBy(spec.entity, spec.trip).agg(
+        F.min(pair).alias("_lo"), F.max(pair).alias("_hi")
+    )
+    return trips.where(F.col("_lo") == F.col("_hi")).select(
+        spec.entity, spec.trip, F.col("_lo.ty").alias(spec.event_type), F.col("_lo.ts").alias(spec.event_time)
+    )
+
+
 def distinct_events(log: DataFrame, spec: EventLogSpec = WIDGETS) -> DataFrame:
     """Valid events with repeats collapsed, keeping the earliest ``recorded`` time."""
     return valid_events(log, spec).groupBy(*spec.log_key).agg(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statewright.functions.predicates import after, valid_events
-from statewright.functions.timestamps import TimeLike, ntz
+from statewright.functions.timestamps import TimeLike, epoch_micros, ntz
 from statewright.operators import derive
 from statewright.operators.control import bookmark_value
 from statewright.plans.common import tables
@@ -151,18 +151,11 @@ def events_since(
 
 
 def single_event_trips(spark: SparkSession, tables_dir: str, up_to: TimeLike | None = None) -> DataFrame:
-    """Widget trips with exactly one distinct valid event (dated up to ``up_to``).
-
-    A trip has one distinct event exactly when the smallest and largest (type, time)
-    pair agree, which one combinable aggregate finds without de-duplicating first."""
-    events = valid_events(tables(spark, tables_dir).events)
+    """Widget trips with exactly one distinct valid event (dated up to ``up_to``)."""
+    log = tables(spark, tables_dir).events
     if up_to is not None:
-        events = events.where(F.col(S.event_time) <= ntz(up_to))
-    pair = F.struct(F.col(S.event_type).alias("ty"), F.col(S.event_time).alias("ts"))
-    trips = events.groupBy(S.entity, S.trip).agg(F.min(pair).alias("_lo"), F.max(pair).alias("_hi"))
-    return trips.where(F.col("_lo") == F.col("_hi")).select(
-        S.entity, S.trip, F.col("_lo.ty").alias(S.event_type), F.col("_lo.ts").alias(S.event_time)
-    )
+        log = log.where(F.col(S.event_time) <= ntz(up_to))
+    return derive.single_event_trips(log)
 
 
 def dirty_widgets(spark: SparkSession, tables_dir: str, since: TimeLike = "2025-03-31 00:00:00") -> DataFrame:
@@ -193,7 +186,7 @@ def future_dated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col(S.event_time).isNotNull() & (F.col(S.event_time) > F.col(S.recorded))
     ).select(
         *S.log_columns,
-        (F.unix_micros(F.col(S.event_time)) - F.unix_micros(F.col(S.recorded))).alias("lead_us"),
+        (epoch_micros(F.col(S.event_time)) - epoch_micros(F.col(S.recorded))).alias("lead_us"),
     )
 
 

@@ -49,15 +49,18 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self._commit_path = f"{self.root}/_commits"
+        self._known: list[Commit] | None = None
 
     def commits(self) -> list[Commit]:
-        """All commits, oldest first.  One small row per write."""
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_path).collect()
-        except AnalysisException:
-            return []
-        found = sorted((r.version, r.kind, r.location, r.token) for r in rows)
-        return [Commit(*c) for c in found]
+        """All commits, oldest first.  One small row per write, read once per object
+        and then kept up to date by this object's own writes (one writer per table)."""
+        if self._known is None:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_path).collect()
+            except AnalysisException:
+                rows = []
+            self._known = [Commit(*c) for c in sorted((r.version, r.kind, r.location, r.token) for r in rows)]
+        return list(self._known)
 
     def version(self) -> int:
         """Newest committed version, -1 for a table never written."""
@@ -74,6 +77,11 @@ class SnapshotTable:
         start = max((i for i, c in enumerate(commits) if c.kind == "snapshot"), default=0)
         return [c.location for c in commits[start:]]
 
+    def read_commit(self, version: int) -> DataFrame:
+        """Only the folder written by commit ``version``, such as one appended part."""
+        location = next(c.location for c in self.commits() if c.version == version)
+        return self.spark.read.schema(self.schema).parquet(location)
+
     def read(self, version: int | None = None) -> DataFrame:
         paths = self.locations(version)
         if not paths:
@@ -86,6 +94,7 @@ class SnapshotTable:
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._commit_path
         )
+        self._known = self.commits() + [Commit(version, kind, location, token)]
         return version
 
     def seed(self, location: str) -> int:
@@ -101,7 +110,7 @@ class SnapshotTable:
         sort_within: list[str] | None,
     ) -> int:
         location = f"{self.root}/{kind}-{uuid.uuid4().hex[:16]}"
-        data = df.select(*[f.name for f in self.schema.fields] + list(partition_by or []))
+        data = df.select(*[f.name for f in self.schema.fields])
         if sort_within:
             data = data.sortWithinPartitions(*sort_within)
         writer = data.write.mode("errorifexists")
