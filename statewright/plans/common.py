@@ -16,14 +16,14 @@ def tables(spark: SparkSession, tables_dir: str) -> TableFolder:
 def open_store(spark: SparkSession, tables_dir: str, label: str) -> WidgetStore:
     """A new store under the checkpoint folder, seeded with the folder's tables.
 
-    The inputs are never written: each table starts as a snapshot pointing at the input
-    file, and every change goes to new folders in the store.
+    The inputs are never written: each table starts from its input file as a base
+    snapshot, and every change goes to new folders in the store.
     """
     folder = tables(spark, tables_dir)
-    store = WidgetStore(spark, new_workspace(spark, label))
-    return store.seed(
-        state=folder.location("widget_state"),
-        queue=folder.location("refresh_queue"),
-        params=folder.location("load_params"),
-        log=folder.location("widget_events"),
-    )
+    bases = {
+        "state": folder.location("widget_state"),
+        "queue": folder.location("refresh_queue"),
+        "params": folder.location("load_params"),
+        "log": folder.location("widget_events"),
+    }
+    return WidgetStore(spark, new_workspace(spark, label), bases)

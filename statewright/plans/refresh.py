@@ -45,12 +45,13 @@ class MergeOutcome:
 
 
 def _write_merge(store: WidgetStore, rows: DataFrame, token: str | None = None) -> MergeOutcome:
-    """Write every row but deletes as the new state; the action counts are observed
-    during that same write instead of in a separate pass."""
+    """Write the labelled rows as the new state snapshot (readers skip the deletes);
+    the action counts are observed during that same write instead of in a separate
+    pass, and the returned rows are read back from it rather than recomputed."""
     observation = Observation("merge_actions")
-    observed = rows.observe(observation, *merge.count_columns())
-    version = store.state.write(merge.new_state(observed), token=token)
-    return MergeOutcome(rows, {k: int(v) for k, v in observation.get.items()}, version)
+    version = store.state.write(rows.observe(observation, *merge.count_columns()), token=token)
+    counts = {k: int(v) for k, v in observation.get.items()}
+    return MergeOutcome(store.state.labelled(version), counts, version)
 
 
 def _nothing_picked(store: WidgetStore) -> MergeOutcome:
@@ -124,7 +125,8 @@ def refresh_full(store: WidgetStore, log: DataFrame | None = None) -> tuple[Data
     events = store.log.read() if log is None else log
     observation = Observation("rows_written")
     fresh = derive.widget_state(events).where(F.col(S.arrival).isNotNull())
-    store.state.write(fresh.observe(observation, F.count("*").alias("rows")))
+    loaded = fresh.withColumn("action", F.lit("insert"))
+    store.state.write(loaded.observe(observation, F.count("*").alias("rows")))
     return store.state.read(), int(observation.get["rows"])
 
 

@@ -6,8 +6,13 @@ row appended to the table's small commit log naming it.  Readers use the newest
 committed snapshot plus any appended parts committed after it; a failed or interrupted
 write leaves an uncommitted folder that nobody reads.  One writer per table is assumed.
 
-A table can also be seeded with an existing folder, which becomes its first snapshot
-without being copied.
+A table can also start from an existing folder, which becomes its first snapshot
+without being copied: durably with ``seed``, or as a ``base`` given when the table is
+opened, which costs no write at all.
+
+The stored state keeps, in each snapshot, the merge action that produced each row,
+deleted rows included.  The merge result is thus read back from the one write that
+stores it, and readers of the state simply skip the deleted rows.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statewright.sources.tables import EVENT_SCHEMA, PARAMS_SCHEMA, QUEUE_SCHEMA, STATE_SCHEMA
@@ -44,10 +50,11 @@ class Commit:
 class SnapshotTable:
     """A table made of committed snapshot folders and appended parts."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.base = base
         self._commit_path = f"{self.root}/_commits"
         self._known: list[Commit] | None = None
 
@@ -59,7 +66,9 @@ class SnapshotTable:
                 rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_path).collect()
             except AnalysisException:
                 rows = []
-            self._known = [Commit(*c) for c in sorted((r.version, r.kind, r.location, r.token) for r in rows)]
+            found = [Commit(*c) for c in sorted((r.version, r.kind, r.location, r.token) for r in rows)]
+            start = [Commit(0, "snapshot", self.base, None)] if self.base else []
+            self._known = start + found
         return list(self._known)
 
     def version(self) -> int:
@@ -134,16 +143,46 @@ class SnapshotTable:
         return self._write(df, "append", token, None, None)
 
 
+LABELLED_STATE_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("action", T.StringType(), True)])
+
+
+class StateTable(SnapshotTable):
+    """The stored state, each row labelled with the merge action that produced it."""
+
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+        super().__init__(spark, root, LABELLED_STATE_SCHEMA, base)
+
+    def labelled(self, version: int | None = None) -> DataFrame:
+        """Every row of a snapshot with its ``action``, deleted rows included (NULL for
+        rows loaded from elsewhere)."""
+        return super().read(version)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The state itself: rows not deleted, without the action."""
+        action = F.col("action")
+        current = self.labelled(version).where(action.isNull() | (action != F.lit("delete")))
+        return current.select(*STATE_SCHEMA.fieldNames())
+
+    def _write(self, df, kind, token, partition_by, sort_within) -> int:
+        if "action" not in df.columns:
+            df = df.withColumn("action", F.lit(None).cast("string"))
+        return super()._write(df, kind, token, partition_by, sort_within)
+
+
 class WidgetStore:
-    """The stored tables a refresh maintains: state, queue, control values and the log."""
+    """The stored tables a refresh maintains: state, queue, control values and the log.
+
+    ``bases`` names existing folders the tables start from (keys ``state``, ``queue``,
+    ``params``, ``log``); they are read, never written."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bases: dict[str, str] | None = None):
+        bases = bases or {}
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state = SnapshotTable(spark, f"{self.root}/widget_state", STATE_SCHEMA)
-        self.queue = SnapshotTable(spark, f"{self.root}/refresh_queue", QUEUE_SCHEMA)
-        self.params = SnapshotTable(spark, f"{self.root}/load_params", PARAMS_SCHEMA)
-        self.log = SnapshotTable(spark, f"{self.root}/widget_events", EVENT_SCHEMA)
+        self.state = StateTable(spark, f"{self.root}/widget_state", bases.get("state"))
+        self.queue = SnapshotTable(spark, f"{self.root}/refresh_queue", QUEUE_SCHEMA, bases.get("queue"))
+        self.params = SnapshotTable(spark, f"{self.root}/load_params", PARAMS_SCHEMA, bases.get("params"))
+        self.log = SnapshotTable(spark, f"{self.root}/widget_events", EVENT_SCHEMA, bases.get("log"))
 
     def seed(
         self,

@@ -98,8 +98,11 @@ def refresh_batch(store: WidgetStore, batch: DataFrame, batch_id: int) -> dict[s
     touched = valid_events(rows).select(S.entity).distinct()
     labelled = classify_picked(store.state.read(), store.log.read(), touched)
     actions, onsite = Observation(f"actions_{batch_id}"), Observation(f"onsite_{batch_id}")
-    kept = merge.new_state(labelled.observe(actions, *merge.count_columns()))
-    store.state.write(kept.observe(onsite, F.count_if(is_onsite()).alias("onsite")), token=token)
+    kept = F.col("action") != F.lit("delete")
+    observed = labelled.observe(actions, *merge.count_columns()).observe(
+        onsite, F.count_if(kept & is_onsite()).alias("onsite")
+    )
+    store.state.write(observed, token=token)
     counts = {k: int(v) for k, v in actions.get.items()}
     counts["onsite"] = int(onsite.get["onsite"])
     return counts
