@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from statewright.functions.predicates import valid_events
 from statewright.functions.timestamps import epoch_micros
+from statewright.session import checkpoint_root
 from statewright.spec import WIDGETS, EventLogSpec
 
 Ties = Literal["max_trip", "all"]
@@ -131,6 +132,11 @@ def widget_state(log: DataFrame, spec: EventLogSpec = WIDGETS, ties: Ties = "max
         return widget_state_from_trips(trips, spec)
     if ties != "all":
         raise ValueError(f"ties must be 'max_trip' or 'all', not {ties!r}")
+    # The per-trip table feeds three branches that each need different columns, so
+    # Spark would aggregate the whole log once per branch.  It is written once to the
+    # checkpoint folder instead: one row per trip, far smaller than the log.
+    checkpoint_root(log.sparkSession)
+    trips = trips.checkpoint(eager=True)
     per_widget = _latest_live_arrival(trips, spec)
     tied = _arrivals_at_latest(log, per_widget, spec).join(
         trips.select(spec.entity, spec.trip, spec.departure), [spec.entity, spec.trip], "inner"
