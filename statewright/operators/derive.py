@@ -68,29 +68,45 @@ def trip_state(log: DataFrame, spec: EventLogSpec = WIDGETS) -> DataFrame:
     )
 
 
+# Packs (arrival time, trip) into one decimal that orders like the pair: microseconds
+# since 1970 times 2^32, plus the trip shifted into [0, 2^32).  A decimal keeps the
+# aggregation buffer fixed-width, so Spark runs it as a hash aggregate with code
+# generation; a struct would fall back to sorting every partition.
+_TRIP_SPAN = 2**32
+_TRIP_SHIFT = 2**31
+
+
+def arrival_trip_key(arrival: Column, trip: Column) -> Column:
+    """Sort key of (arrival, trip) for ``max``/``max_by``; NULL without an arrival."""
+    return F.when(
+        arrival.isNotNull(),
+        epoch_micros(arrival).cast("decimal(38,0)") * F.lit(_TRIP_SPAN)
+        + (trip.cast("long") + F.lit(_TRIP_SHIFT)),
+    )
+
+
+def trip_of_key(key: Column) -> Column:
+    """The trip packed into :func:`arrival_trip_key`."""
+    return (F.pmod(key, F.lit(_TRIP_SPAN)) - F.lit(_TRIP_SHIFT)).cast("int")
+
+
 def widget_state_from_trips(trips: DataFrame, spec: EventLogSpec = WIDGETS) -> DataFrame:
     """Per widget: latest event, latest live arrival and its trip (highest on ties), and
     that trip's departure.  Widgets without a live arrival get NULL trip, arrival and
-    departure."""
-    winner = F.max(
-        F.when(
-            F.col(spec.arrival).isNotNull(),
-            F.struct(
-                F.col(spec.arrival).alias("a"),
-                F.col(spec.trip).alias("t"),
-                F.col(spec.departure).alias("d"),
-            ),
-        )
-    )
+    departure.  One combinable hash aggregate."""
+    key = arrival_trip_key(F.col(spec.arrival), F.col(spec.trip))
     per_widget = trips.groupBy(spec.entity).agg(
-        F.max(spec.last_event).alias(spec.last_event), winner.alias("_winner")
+        F.max(spec.last_event).alias(spec.last_event),
+        F.max(spec.arrival).alias(spec.arrival),
+        F.max(key).alias("_key"),
+        F.max_by(F.col(spec.departure), key).alias(spec.departure),
     )
     return per_widget.select(
         spec.entity,
-        F.col("_winner.t").alias(spec.last_trip),
+        trip_of_key(F.col("_key")).alias(spec.last_trip),
         spec.last_event,
-        F.col("_winner.a").alias(spec.arrival),
-        F.col("_winner.d").alias(spec.departure),
+        spec.arrival,
+        spec.departure,
     )
 
 

@@ -128,9 +128,11 @@ def daily_onsite_counts_of(log: DataFrame) -> DataFrame:
         S.entity, S.trip, S.arrival, S.departure,
         F.explode(F.sequence(F.col("_day"), until)).alias("onsite_day"),
     )
-    winner = F.max(F.struct(F.col(S.arrival).alias("a"), F.col(S.trip).alias("t"), F.col(S.departure).alias("d")))
-    per_widget_day = spread.groupBy(S.entity, "onsite_day").agg(winner.alias("_w"))
-    counts = per_widget_day.groupBy("onsite_day").agg(F.count_if(F.col("_w.d").isNull()).alias("onsite"))
+    key = derive.arrival_trip_key(F.col(S.arrival), F.col(S.trip))
+    per_widget_day = spread.groupBy(S.entity, "onsite_day").agg(
+        F.max_by(F.col(S.departure).isNull(), key).alias("_onsite")
+    )
+    counts = per_widget_day.groupBy("onsite_day").agg(F.count_if(F.col("_onsite")).alias("onsite"))
     # One row per calendar day between the log's bounds: as many rows as days covered.
     days = per_day.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(bounds.first_day), last)).alias("onsite_day")
