@@ -85,16 +85,35 @@ def departures_between(
     return state.where(in_range(S.departure, ntz(range_start), ntz(range_end)))
 
 
+def _change_runs(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """Runs of constant ``value`` over each trip's event days: (entity, trip, start,
+    end, name), where ``end`` is the first day of the next run and NULL for the last.
+    Windows run over one row per trip and event day, at most one row per calendar day."""
+    by_day = Window.partitionBy(S.entity, S.trip).orderBy("_day")
+    marked = rows.select(S.entity, S.trip, "_day", value.alias(name)).withColumn(
+        "_changed", F.coalesce(~F.col(name).eqNullSafe(F.lag(name).over(by_day)), F.lit(True))
+    )
+    changes = marked.where(F.col("_changed"))
+    return changes.select(
+        S.entity, S.trip, F.col("_day").alias("_start"),
+        F.lead("_day").over(by_day).alias("_end"), name,
+    )
+
+
 def daily_onsite_counts_of(log: DataFrame) -> DataFrame:
     """Widgets on site at the end of each day, from the earliest to the latest event day.
 
-    A trip's state only changes on days it has events.  Events are first reduced to one
-    row per (widget, trip, day) holding that day's latest time of each type; running
-    maxima over the trip's days then give its state as of each of those days, valid
-    until its next event day.  Only trips with a live arrival can decide a widget's
-    state, so only their intervals are spread over the calendar days they cover; each
-    day then settles every widget by the latest live arrival (highest trip on ties).
+    A widget's state changes only on days it has events.  Events are reduced to one row
+    per (widget, trip, day); running maxima over a trip's days give its live arrival and
+    whether it has a live departure as of each of them, and those values form runs.  On
+    each of a widget's event days the winner is the greatest (arrival, trip) among the
+    trip runs covering it: runs that never end enter through a running maximum over the
+    widget's days, and only runs that do end are spread over the days they cover.  The
+    winner's departure run then says whether the widget is on site, and the day counts
+    are running sums of the per-day changes.  Every window covers at most one row per
+    calendar day of a trip or widget, however many events a busy widget or trip has.
     """
+    spark = log.sparkSession
     valid = valid_events(log).withColumn("_day", F.to_date(F.col(S.event_time)))
     ty, ts = F.col(S.event_type), F.col(S.event_time)
     per_day = valid.groupBy(S.entity, S.trip, "_day").agg(
@@ -102,15 +121,13 @@ def daily_onsite_counts_of(log: DataFrame) -> DataFrame:
     )
     bounds = valid.agg(F.min("_day").alias("first_day"), F.max("_day").alias("last_day")).collect()[0]
     if bounds.first_day is None:
-        return per_day.sparkSession.createDataFrame([], "onsite_day date, onsite bigint")
+        return spark.createDataFrame([], "onsite_day date, onsite bigint")
 
-    trip_days = Window.partitionBy(S.entity, S.trip).orderBy("_day")
-    so_far = trip_days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(S.entity, S.trip).orderBy("_day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     running = per_day.select(
-        S.entity,
-        S.trip,
-        "_day",
-        F.lead("_day").over(trip_days).alias("_next_day"),
+        S.entity, S.trip, "_day",
         *[F.max(f"_m{code}").over(so_far).alias(f"_r{code}") for code in S.type_codes],
     )
 
@@ -118,27 +135,50 @@ def daily_onsite_counts_of(log: DataFrame) -> DataFrame:
         return F.when(F.col(cancel).isNull() | (F.col(value) >= F.col(cancel)), F.col(value))
 
     a, xa, d, xd = (f"_r{code}" for code in S.type_codes)
-    trip_states = running.select(
-        S.entity, S.trip, "_day", "_next_day",
-        live(a, xa).alias(S.arrival), live(d, xd).alias(S.departure),
-    ).where(F.col(S.arrival).isNotNull())
-    last = F.lit(bounds.last_day)
-    until = F.coalesce(F.date_sub(F.col("_next_day"), 1), last)
-    spread = trip_states.select(
-        S.entity, S.trip, S.arrival, S.departure,
-        F.explode(F.sequence(F.col("_day"), until)).alias("onsite_day"),
-    )
+    arrival_runs = _change_runs(running, live(a, xa), S.arrival).where(F.col(S.arrival).isNotNull())
+    departure_runs = _change_runs(running, live(d, xd).isNotNull(), "_departed")
     key = derive.arrival_trip_key(F.col(S.arrival), F.col(S.trip))
-    per_widget_day = spread.groupBy(S.entity, "onsite_day").agg(
-        F.max_by(F.col(S.departure).isNull(), key).alias("_onsite")
+
+    widget_days = per_day.select(S.entity, F.col("_day").alias("onsite_day")).distinct()
+    lasting = arrival_runs.where(F.col("_end").isNull()).groupBy(
+        S.entity, F.col("_start").alias("onsite_day")
+    ).agg(F.max(key).alias("_lasting"))
+    ending = arrival_runs.where(F.col("_end").isNotNull()).select(
+        S.entity, key.alias("_key"),
+        F.explode(F.sequence(F.col("_start"), F.date_sub(F.col("_end"), 1))).alias("onsite_day"),
+    ).groupBy(S.entity, "onsite_day").agg(F.max("_key").alias("_ending"))
+    widget_so_far = Window.partitionBy(S.entity).orderBy("onsite_day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    winners = (
+        widget_days.join(lasting, [S.entity, "onsite_day"], "left")
+        .join(ending, [S.entity, "onsite_day"], "left")
+        .select(
+            S.entity, "onsite_day",
+            F.greatest(F.max("_lasting").over(widget_so_far), F.col("_ending")).alias("_winner"),
+        )
+        .withColumn(S.trip, derive.trip_of_key(F.col("_winner")))
+    )
+    departed = winners.where(F.col("_winner").isNotNull()).join(departure_runs, [S.entity, S.trip]).where(
+        (F.col("_start") <= F.col("onsite_day"))
+        & (F.col("_end").isNull() | (F.col("onsite_day") < F.col("_end")))
+    ).select(S.entity, "onsite_day", "_departed")
+    flags = winners.join(departed, [S.entity, "onsite_day"], "left").select(
+        S.entity, "onsite_day",
+        (F.col("_winner").isNotNull() & ~F.coalesce(F.col("_departed"), F.lit(False))).cast("int").alias("_on"),
     )
-    counts = per_widget_day.groupBy("onsite_day").agg(F.count_if(F.col("_onsite")).alias("onsite"))
+    by_widget_day = Window.partitionBy(S.entity).orderBy("onsite_day")
+    changes = flags.select(
+        "onsite_day", (F.col("_on") - F.coalesce(F.lag("_on").over(by_widget_day), F.lit(0))).alias("_change")
+    ).groupBy("onsite_day").agg(F.sum("_change").alias("_change"))
     # One row per calendar day between the log's bounds: as many rows as days covered.
-    days = per_day.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(bounds.first_day), last)).alias("onsite_day")
+    days = spark.range(1).select(
+        F.explode(F.sequence(F.lit(bounds.first_day), F.lit(bounds.last_day))).alias("onsite_day")
     )
-    return days.join(counts, "onsite_day", "left").select(
-        "onsite_day", F.coalesce(F.col("onsite"), F.lit(0)).cast("bigint").alias("onsite")
+    calendar = Window.orderBy("onsite_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.join(changes, "onsite_day", "left").select(
+        "onsite_day",
+        F.sum(F.coalesce(F.col("_change"), F.lit(0))).over(calendar).cast("bigint").alias("onsite"),
     )
 
 
