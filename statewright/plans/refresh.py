@@ -8,10 +8,10 @@ Every strategy is the same merge fed with a different set of picked widgets:
 * a single widget or the refresh queue can be picked as well.
 
 A picked widget is always recomputed from its whole history: one cancellation can
-expose a trip of any age.  So a narrow refresh saves the shuffle and the aggregation
-for unpicked widgets; the log is still scanned, as far as its layout allows.  The
-picked keys are semi-joined into the log before aggregating, and adaptive execution
-broadcasts them when they turn out small at run time.
+expose a trip of any age.  A narrow refresh of the store's own log reads only the
+widget buckets of the picked keys (see ``BucketedLog``); the picked keys are then
+semi-joined into those rows before aggregating, and adaptive execution broadcasts
+them when they turn out small at run time.
 """
 
 from __future__ import annotations
@@ -112,8 +112,14 @@ def merge_picked(
     token: str | None = None,
 ) -> MergeOutcome:
     """Recompute the picked widgets from their whole history and merge them into the
-    stored state, writing a new snapshot (tagged with ``token`` when given)."""
-    events = store.log.read() if log is None else log
+    stored state, writing a new snapshot (tagged with ``token`` when given).  Without
+    an explicit ``log``, a key table reads only its widgets' buckets of the store's log."""
+    if log is not None:
+        events = log
+    elif isinstance(picked, DataFrame):
+        events = store.log.covering(picked)
+    else:
+        events = store.log.read()
     rows = classify_picked(store.state.read(), events, picked, changed_only)
     return _write_merge(store, rows, token)
 
@@ -144,13 +150,12 @@ def merge_since(
     """Merge only widgets with a valid event strictly after ``since``, each recomputed
     from its whole history; with ``since`` None nothing is picked.  When no widget is
     picked the stored state is left as it is."""
-    events = store.log.read() if log is None else log
     if since is None:
         return _nothing_picked(store)
-    keys = widgets_after(events, since)
+    keys = widgets_after(store.log.read() if log is None else log, since)
     if keys.isEmpty():
         return _nothing_picked(store)
-    return merge_picked(store, keys, log=events)
+    return merge_picked(store, keys, log=log)
 
 
 def advance_bookmark(store: WidgetStore, now: TimeLike, key: str = LAST_LOAD) -> None:

@@ -81,8 +81,9 @@ def append_batch(
     spec: EventLogSpec = WIDGETS,
 ) -> DataFrame:
     """Validate ``batch`` and append the entries the log lacks as a new part, without
-    rewriting existing parts.  Returns the appended entries."""
-    found = new_entries(batch, event_types, log.read(), spec)
+    rewriting existing parts.  Only the part of the log that can hold the batch's
+    widgets is read to find entries it already has.  Returns the appended entries."""
+    found = new_entries(batch, event_types, log.covering(batch), spec)
     if quarantine is not None and not (token and quarantine.has_token(token)):
         quarantine.append(found.invalid, token=token)
     version = log.append(found.valid, token=token)

@@ -13,6 +13,9 @@ opened, which costs no write at all.
 The stored state keeps, in each snapshot, the merge action that produced each row,
 deleted rows included.  The merge result is thus read back from the one write that
 stores it, and readers of the state simply skip the deleted rows.
+
+The log the store keeps is partitioned by a hash bucket of the widget (``BucketedLog``),
+so refreshing a few widgets reads the folders of their buckets, not the whole log.
 """
 
 from __future__ import annotations
@@ -20,13 +23,20 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statewright.functions.buckets import BUCKET, bucket_of
 from statewright.sources.tables import EVENT_SCHEMA, PARAMS_SCHEMA, QUEUE_SCHEMA, STATE_SCHEMA
+from statewright.spec import WIDGETS, EventLogSpec
+
+# Buckets of a store's log.  A refresh of k widgets reads about min(k, 64)/64 of the
+# appended log; more buckets prune finer but write more, smaller files per append.
+DEFAULT_LOG_BUCKETS = 64
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -97,6 +107,11 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def covering(self, keys: DataFrame) -> DataFrame:
+        """Rows that may belong to the widgets in ``keys``.  Without a layout to prune
+        by, that is the whole table; callers still join on the keys."""
+        return self.read()
+
     def _commit(self, kind: str, location: str, token: str | None) -> int:
         version = self.version() + 1
         row = (version, kind, location, token, dt.datetime.now().replace(tzinfo=None))
@@ -143,6 +158,93 @@ class SnapshotTable:
         return self._write(df, "append", token, None, None)
 
 
+class BucketedLog(SnapshotTable):
+    """An event log whose every write is partitioned by a hash bucket of the widget.
+
+    Each write goes to ``data/part=<id>/widget_bucket=<b>/`` under the table's root and
+    is committed like any other; all committed parts are read as one scan with ``data``
+    as the partition base, so a filter on the bucket prunes folders in every part.  A
+    base folder from elsewhere is not partitioned and is read whole beside them.
+    ``compact`` rewrites the parts as one snapshot once appends pile up."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        base: str | None = None,
+        buckets: int = DEFAULT_LOG_BUCKETS,
+        spec: EventLogSpec = WIDGETS,
+    ):
+        super().__init__(spark, root, EVENT_SCHEMA, base)
+        self.buckets = buckets
+        self.spec = spec
+        self._data = f"{self.root}/data"
+        self._stored = T.StructType(
+            EVENT_SCHEMA.fields
+            + [T.StructField("part", T.StringType(), True), T.StructField(BUCKET, T.IntegerType(), True)]
+        )
+
+    def _own(self, location: str) -> bool:
+        return location.startswith(f"{self._data}/")
+
+    def _scan(self, locations: list[str], buckets: list[int] | None) -> DataFrame:
+        columns = self.schema.fieldNames()
+        frames = []
+        foreign = [p for p in locations if not self._own(p)]
+        if foreign:
+            frames.append(self.spark.read.schema(self.schema).parquet(*foreign))
+        own = [p for p in locations if self._own(p)]
+        if own:
+            parts = self.spark.read.option("basePath", self._data).schema(self._stored).parquet(*own)
+            if buckets is not None:
+                parts = parts.where(F.col(BUCKET).isin(buckets))
+            frames.append(parts.select(*columns))
+        if not frames:
+            return self.spark.createDataFrame([], self.schema)
+        return reduce(DataFrame.unionByName, frames)
+
+    def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The log at ``version``, or only the given buckets of its own parts."""
+        return self._scan(self.locations(version), buckets)
+
+    def read_commit(self, version: int) -> DataFrame:
+        location = next(c.location for c in self.commits() if c.version == version)
+        return self._scan([location], None)
+
+    def bucket_ids(self, keys: DataFrame) -> list[int]:
+        """Buckets of the widgets in ``keys``: at most ``buckets`` values, so bringing
+        them to the driver is bounded whatever the number of keys."""
+        ids = keys.select(bucket_of(F.col(self.spec.entity), self.buckets).alias(BUCKET)).distinct()
+        return sorted(r[0] for r in ids.collect() if r[0] is not None)
+
+    def covering(self, keys: DataFrame) -> DataFrame:
+        """The log's rows in the buckets of ``keys``' widgets, a superset of their rows
+        that reads only those bucket folders of this table's own parts."""
+        if not any(self._own(p) for p in self.locations()):
+            return self.read()
+        return self.read(buckets=self.bucket_ids(keys))
+
+    def _write(self, df, kind, token, partition_by, sort_within) -> int:
+        location = f"{self._data}/part={kind}-{uuid.uuid4().hex[:16]}"
+        spec = self.spec
+        data = df.select(*self.schema.fieldNames()).withColumn(
+            BUCKET, bucket_of(F.col(spec.entity), self.buckets)
+        )
+        data.sortWithinPartitions(BUCKET, spec.entity, spec.event_time).write.mode("errorifexists").partitionBy(
+            BUCKET
+        ).parquet(location)
+        return self._commit(kind, location, token)
+
+    def compact(self, token: str | None = None) -> int:
+        """Rewrite the whole log as one snapshot.  Range partitioning on (bucket, widget,
+        time) spreads a widget holding a large share of the rows over several write
+        tasks, and each bucket folder gets few files ordered by widget."""
+        spec = self.spec
+        current = self.read().withColumn(BUCKET, bucket_of(F.col(spec.entity), self.buckets))
+        ranged = current.repartitionByRange(BUCKET, spec.entity, spec.event_time).drop(BUCKET)
+        return self.write(ranged, token=token)
+
+
 LABELLED_STATE_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("action", T.StringType(), True)])
 
 
@@ -173,16 +275,23 @@ class WidgetStore:
     """The stored tables a refresh maintains: state, queue, control values and the log.
 
     ``bases`` names existing folders the tables start from (keys ``state``, ``queue``,
-    ``params``, ``log``); they are read, never written."""
+    ``params``, ``log``); they are read, never written.  What the store writes to its
+    log is partitioned into ``log_buckets`` widget buckets."""
 
-    def __init__(self, spark: SparkSession, root: str, bases: dict[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        bases: dict[str, str] | None = None,
+        log_buckets: int = DEFAULT_LOG_BUCKETS,
+    ):
         bases = bases or {}
         self.spark = spark
         self.root = root.rstrip("/")
         self.state = StateTable(spark, f"{self.root}/widget_state", bases.get("state"))
         self.queue = SnapshotTable(spark, f"{self.root}/refresh_queue", QUEUE_SCHEMA, bases.get("queue"))
         self.params = SnapshotTable(spark, f"{self.root}/load_params", PARAMS_SCHEMA, bases.get("params"))
-        self.log = SnapshotTable(spark, f"{self.root}/widget_events", EVENT_SCHEMA, bases.get("log"))
+        self.log = BucketedLog(spark, f"{self.root}/widget_events", bases.get("log"), log_buckets)
 
     def seed(
         self,

@@ -5,7 +5,8 @@ age), so no watermark could ever evict state safely.  The state therefore lives
 store's tables, and each micro-batch runs a set-based job in ``foreachBatch``:
 
 * the batch's rows are appended to the store's log of everything received so far;
-* the widgets it touches are recomputed from that whole log and merged into the state.
+* the widgets it touches are recomputed from their whole history in that log, reading
+  only the log's buckets that hold them, and merged into the state.
 
 ``foreachBatch`` delivers a batch at least once: after a stop, the last batch can be
 replayed.  Every write made for a batch is tagged with its batch id and skipped when
@@ -88,15 +89,16 @@ def _received(store: WidgetStore, batch: DataFrame, token: str) -> DataFrame:
 
 
 def refresh_batch(store: WidgetStore, batch: DataFrame, batch_id: int) -> dict[str, int] | None:
-    """Apply one micro-batch: log it, recompute the widgets it touches from the whole
-    received log, and write the merged state.  Returns the merge's action counts and
+    """Apply one micro-batch: log it, recompute the widgets it touches from their
+    history in the received log (only their buckets are read), and write the merged
+    state.  Returns the merge's action counts and
     the on-site count after it, or None for a batch applied before."""
     token = f"batch={batch_id}"
     if store.state.has_token(token):
         return None
     rows = _received(store, batch, token)
     touched = valid_events(rows).select(S.entity).distinct()
-    labelled = classify_picked(store.state.read(), store.log.read(), touched)
+    labelled = classify_picked(store.state.read(), store.log.covering(touched), touched)
     actions, onsite = Observation(f"actions_{batch_id}"), Observation(f"onsite_{batch_id}")
     kept = F.col("action") != F.lit("delete")
     observed = labelled.observe(actions, *merge.count_columns()).observe(
