@@ -54,6 +54,8 @@ JOBS: dict[str, Job] = {
     "arrivals_between": occupancy.arrivals_between,
     "departures_between": occupancy.departures_between,
     "daily_onsite_counts": occupancy.daily_onsite_counts,
+    "onsite_intervals": occupancy.onsite_intervals,
+    "onsite_during": occupancy.onsite_during,
     # Loading and layout.
     "bulk_load_events": ingest.bulk_load_events,
     "dedupe_event_log": ingest.dedupe_event_log,

@@ -85,6 +85,46 @@ def departures_between(
     return state.where(in_range(S.departure, ntz(range_start), ntz(range_end)))
 
 
+def onsite_intervals_of(log: DataFrame) -> DataFrame:
+    """Per widget and trip: the span ``[onsite_from, onsite_until)`` it spent on site
+    as the log now describes it, from the trip's live arrival to its live departure
+    (NULL while it has none).  Trips without a live arrival, or whose departure is not
+    after the arrival, have no span and no row.  One combinable aggregate per trip."""
+    trips = derive.trip_state(log)
+    arrival, departure = F.col(S.arrival), F.col(S.departure)
+    spans = trips.where(arrival.isNotNull() & (departure.isNull() | (departure > arrival)))
+    return spans.select(
+        S.entity,
+        S.trip,
+        arrival.alias("onsite_from"),
+        departure.alias("onsite_until"),
+        departure.isNull().alias("still_onsite"),
+    )
+
+
+def onsite_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every on-site span of every widget and trip, derived from the log."""
+    return onsite_intervals_of(tables(spark, tables_dir).events)
+
+
+def onsite_during(
+    spark: SparkSession,
+    tables_dir: str,
+    range_start: TimeLike = "2025-03-01 00:00:00",
+    range_end: TimeLike = "2025-03-08 00:00:00",
+) -> DataFrame:
+    """Widgets on site at some moment of ``[range_start, range_end)``, with how many of
+    their trips' spans overlap it and the earliest such arrival.  The overlap test is a
+    plain predicate per span, so no time grid is built."""
+    start, end = ntz(range_start), ntz(range_end)
+    spans = onsite_intervals(spark, tables_dir)
+    until = F.col("onsite_until")
+    overlapping = spans.where((F.col("onsite_from") < end) & (until.isNull() | (until > start)))
+    return overlapping.groupBy(S.entity).agg(
+        F.count("*").alias("trips_onsite"), F.min("onsite_from").alias("first_onsite_from")
+    )
+
+
 def _change_runs(rows: DataFrame, value: Column, name: str) -> DataFrame:
     """Runs of constant ``value`` over each trip's event days: (entity, trip, start,
     end, name), where ``end`` is the first day of the next run and NULL for the last.

@@ -15,7 +15,7 @@ ODD = [
     "check_event_not_null", "event_type_counts", "reconcile_state", "daily_onsite_counts",
     "bulk_load_events", "dedupe_event_log", "merge_changed", "merge_unconditional",
     "merge_counts", "refresh_checkpointed", "queue_process_all", "read_load_bookmark",
-    "late_events_missed", "single_event_trips",
+    "late_events_missed", "single_event_trips", "onsite_intervals", "onsite_during",
 ]
 
 
