@@ -75,6 +75,7 @@ JOBS: dict[str, Job] = {
     "refresh_checkpointed_initial": maintenance.refresh_checkpointed_initial,
     "close_single_event_trips": maintenance.close_single_event_trips,
     "replay_daily_refresh": maintenance.replay_daily_refresh,
+    "refresh_audit_log": maintenance.refresh_audit_log,
     # The refresh queue.
     "merge_queued": queueing.merge_queued,
     "onsite_requeue_merge": queueing.onsite_requeue_merge,

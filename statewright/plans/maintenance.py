@@ -91,3 +91,17 @@ def replay_daily_refresh(
     the log as it stood then; returns the final stored state."""
     store = open_store(spark, tables_dir, "replay-daily")
     return refresh.replay_daily(store, store.log.read(), refresh.midnights(first, last))
+
+
+def refresh_audit_log(
+    spark: SparkSession,
+    tables_dir: str,
+    first: TimeLike = "2025-03-25 00:00:00",
+    last: TimeLike = DEFAULT_NOW,
+) -> DataFrame:
+    """Replay the scheduled refresh at each midnight from ``first`` to ``last`` and
+    return its audit: one row per run with the run time, the bookmark it started from,
+    the state version written and the rows per merge action."""
+    store = open_store(spark, tables_dir, "refresh-audit")
+    refresh.replay_daily(store, store.log.read(), refresh.midnights(first, last), audit=True)
+    return store.audit.read()

@@ -26,7 +26,7 @@ from statewright.functions.predicates import valid_events
 from statewright.functions.timestamps import TimeLike, bookmark_text, ntz, to_datetime
 from statewright.operators import derive, merge
 from statewright.operators.control import INITIAL_LOAD, LAST_LOAD, bookmark_value, with_value
-from statewright.sources.store import WidgetStore
+from statewright.sources.store import AUDIT_SCHEMA, WidgetStore
 from statewright.spec import WIDGETS as S
 
 
@@ -163,19 +163,38 @@ def advance_bookmark(store: WidgetStore, now: TimeLike, key: str = LAST_LOAD) ->
     store.params.write(with_value(store.params.read(), key, bookmark_text(now)))
 
 
+def record_run(
+    store: WidgetStore, now: TimeLike, bookmark_key: str, since: dt.datetime | None, outcome: MergeOutcome
+) -> None:
+    """Append one row to the store's refresh audit: the run's start, the bookmark it
+    read, the state version it wrote and its rows per action.  The counts were
+    observed during the state write, so this is a one-row write."""
+    counts = outcome.counts
+    per_action = [int(counts.get(a, 0) or 0) for a in merge.ACTIONS]
+    row = (to_datetime(now), bookmark_key, since, outcome.version, *per_action, outcome.affected)
+    store.audit.append(store.spark.createDataFrame([row], AUDIT_SCHEMA))
+
+
 def refresh_checkpointed(
-    store: WidgetStore, now: TimeLike, bookmark_key: str = LAST_LOAD, log: DataFrame | None = None
+    store: WidgetStore,
+    now: TimeLike,
+    bookmark_key: str = LAST_LOAD,
+    log: DataFrame | None = None,
+    audit: bool = False,
 ) -> MergeOutcome:
     """Scheduled refresh: merge widgets with events after the stored bookmark, then
-    store the run's start ``now`` as the next bookmark.
+    store the run's start ``now`` as the next bookmark; with ``audit``, then append
+    the run to the store's refresh audit.
 
     The bookmark compares event time, so an event logged late but dated at or before
     it is only seen once its widget has a newer event.  A stop between the state write
     and the bookmark write is harmless: the rerun recomputes the same widgets to the
-    same values."""
+    same values (and, audited, is recorded as a run of its own)."""
     since = bookmark_value(store.params.read(), bookmark_key)
     outcome = merge_since(store, since, log)
     advance_bookmark(store, now)
+    if audit:
+        record_run(store, now, bookmark_key, since, outcome)
     return outcome
 
 
@@ -204,12 +223,13 @@ def close_single_event_trips(store: WidgetStore, now: TimeLike, n: int = 50) ->
     return appended, refresh_checkpointed(store, now)
 
 
-def replay_daily(store: WidgetStore, log: DataFrame, days: list[TimeLike]) -> DataFrame:
+def replay_daily(store: WidgetStore, log: DataFrame, days: list[TimeLike], audit: bool = False) -> DataFrame:
     """Run the bookmarked refresh once per midnight in ``days``, each time over the log
-    as it stood then (rows recorded by that time).  Returns the final stored state."""
+    as it stood then (rows recorded by that time), audited when asked.  Returns the
+    final stored state."""
     for now in days:
         visible = log.where(F.col(S.recorded) <= ntz(now))
-        refresh_checkpointed(store, now, log=visible)
+        refresh_checkpointed(store, now, log=visible, audit=audit)
     return store.state.read()
 
 

@@ -245,6 +245,19 @@ class BucketedLog(SnapshotTable):
         return self.write(ranged, token=token)
 
 
+# One row per audited refresh: when it ran, the bookmark it started from, the state
+# version it wrote, and its rows per merge action.
+AUDIT_SCHEMA = T.StructType(
+    [
+        T.StructField("run_at", T.TimestampNTZType(), False),
+        T.StructField("bookmark_key", T.StringType(), False),
+        T.StructField("since", T.TimestampNTZType(), True),
+        T.StructField("state_version", T.LongType(), True),
+    ]
+    + [T.StructField(a, T.LongType(), False) for a in ("inserted", "updated", "unchanged", "deleted", "kept", "affected")]
+)
+
+
 LABELLED_STATE_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("action", T.StringType(), True)])
 
 
@@ -292,6 +305,7 @@ class WidgetStore:
         self.queue = SnapshotTable(spark, f"{self.root}/refresh_queue", QUEUE_SCHEMA, bases.get("queue"))
         self.params = SnapshotTable(spark, f"{self.root}/load_params", PARAMS_SCHEMA, bases.get("params"))
         self.log = BucketedLog(spark, f"{self.root}/widget_events", bases.get("log"), log_buckets)
+        self.audit = SnapshotTable(spark, f"{self.root}/refresh_audit", AUDIT_SCHEMA)
 
     def seed(
         self,

@@ -5,6 +5,8 @@ listed below, and each strategy runs from that same start with the bookmark and
 queue start at minute 50.
 """
 
+import collections
+
 import pytest
 from helpers import events_df, minute, seeded_store, spark_bag, write_tables
 from pyspark.sql import functions as F
@@ -90,6 +92,21 @@ def test_bookmarked_refresh_and_replay(store):
     assert second.affected == 0 and second.version is None
 
 
+def test_audited_refresh_records_each_run(store):
+    first = refresh.refresh_checkpointed(store, minute(100), audit=True)
+    refresh.refresh_checkpointed(store, minute(110), audit=True)
+    runs = sorted(store.audit.read().collect(), key=lambda r: r.run_at)
+    assert [(r.run_at, r.since) for r in runs] == [(minute(100), minute(50)), (minute(110), minute(100))]
+    # Counted by hand from the labelled rows the first run wrote.
+    by_action = collections.Counter(actions(first).values())
+    one = runs[0]
+    assert (one.inserted, one.updated, one.unchanged, one.deleted, one.kept) == tuple(
+        by_action[a] for a in ("insert", "update", "unchanged", "delete", "keep"))
+    assert one.affected == 5 and one.state_version == first.version
+    two = runs[1]
+    assert two.state_version is None and two.affected == 0 and two.kept == store.state.read().count()
+
+
 def test_stop_before_the_bookmark_moves(store):
     refresh.merge_since(store, bookmark_value(store.params.read()))
     after_stop = spark_bag(store.state.read())
@@ -175,3 +192,19 @@ def test_close_single_event_trips(store):
         store.log.read(0)).collect()}
     assert {(r.widget_id, r.trip_id) for r in rows} <= singles_before
     assert outcome.affected >= 1
+
+
+def test_audit_of_a_daily_replay_chains_its_runs(spark, data_dir):
+    from statewright.plans import maintenance
+
+    tables = f"{data_dir}/sf0.001"
+    runs = sorted(maintenance.refresh_audit_log(spark, tables).collect(), key=lambda r: r.run_at)
+    assert [r.run_at.day for r in runs] == [25, 26, 27, 28, 29, 30, 31, 1]
+    assert all(b.since == a.run_at for a, b in zip(runs, runs[1:]))
+    stored = spark.read.parquet(f"{tables}/widget_state.parquet").count()
+    for run in runs:
+        # Every stored row is labelled once, and inserts and deletes move the count.
+        assert run.updated + run.unchanged + run.deleted + run.kept == stored
+        assert run.affected == run.inserted + run.updated + run.deleted
+        stored += run.inserted - run.deleted
+    assert stored == maintenance.replay_daily_refresh(spark, tables).count()
