@@ -250,32 +250,65 @@ def latest_departures(log: DataFrame, spec: EventLogSpec = WIDGETS) -> DataFrame
     )
 
 
-def cancelled(log: DataFrame, spec: EventLogSpec = WIDGETS) -> DataFrame:
+# Width of the time blocks that split one trip's events for the cancellation scan.
+CANCEL_BLOCK_MICROS = 3600 * 1_000_000
+
+
+def cancelled(log: DataFrame, spec: EventLogSpec = WIDGETS, block_micros: int = CANCEL_BLOCK_MICROS) -> DataFrame:
     """Distinct arrivals and departures voided by a strictly later cancellation, with
     ``cancelled_at``, the earliest cancellation that voids each.
 
-    Within each (widget, trip), events are ordered by time, newest first, and a running
-    minimum over strictly later cancellations finds each event's first canceller in one
-    pass; no pairs of events are formed.
+    Each event's first canceller is a running minimum over the strictly later events
+    of its trip and side (arrival or departure), computed in two levels so that a trip
+    with a huge share of the log is split by time instead of sitting in one task:
+
+    1. within each hour-long block of a trip side, a window finds the first later
+       cancellation in the same block;
+    2. one row per block carries its earliest cancellation, and a window over those
+       rows (at most one per hour of the trip) finds the earliest one in any strictly
+       later block.
+
+    The event's canceller is the first of the two.  One shuffle on (widget, trip, side,
+    block) serves the de-duplication, the first window and the block aggregate; no
+    pairs of events are formed.
     """
-    valid = valid_events(log, spec)
-    ty = F.col(spec.event_type)
-    relevant = valid.where(ty.isin(list(spec.type_codes))).select(
-        spec.entity, spec.event_type, spec.trip, spec.event_time
-    ).distinct()
+    # A NULL widget equals no cancellation's widget, so its events are never voided.
+    valid = valid_events(log, spec).where(F.col(spec.entity).isNotNull())
+    ty, at = F.col(spec.event_type), F.col(spec.event_time)
+    part = [spec.entity, spec.trip, "_side"]
+    rows = valid.select(
+        spec.entity,
+        spec.event_type,
+        spec.trip,
+        spec.event_time,
+        ty.isin(spec.arrive, spec.cancel_arrive).alias("_side"),
+        F.floor(epoch_micros(at) / F.lit(block_micros)).alias("_block"),
+    )
+    # Stated here, the NOT NULL facts the join would infer for one branch only hold for
+    # both, so both read the same shuffle and the log is scanned once.
+    rows = rows.where(F.col("_side").isNotNull() & F.col("_block").isNotNull())
+    # Side and block follow from type and time, so this distinct is that of the events,
+    # and it is already clustered by the repartition.
+    blocked = rows.repartition(*[F.col(c) for c in part], F.col("_block")).distinct()
     is_cancel = ty.isin(spec.cancel_arrive, spec.cancel_leave)
-    with_side = relevant.withColumn("_side", ty.isin(spec.arrive, spec.cancel_arrive))
+    cancel_time = F.when(is_cancel, at)
     # Ordered by negated time, the frame "everything before, up to one microsecond
-    # before" holds exactly the strictly later events of the same side of the trip.
-    window = (
-        Window.partitionBy(spec.entity, spec.trip, "_side")
-        .orderBy(-epoch_micros(F.col(spec.event_time)))
-        .rangeBetween(Window.unboundedPreceding, -1)
+    # before" holds exactly the strictly later events of the block.
+    in_block = (
+        Window.partitionBy(*part, "_block").orderBy(-epoch_micros(at)).rangeBetween(Window.unboundedPreceding, -1)
+    )
+    marked = blocked.withColumn("_in_block", F.min(cancel_time).over(in_block))
+    later_blocks = Window.partitionBy(*part).orderBy(F.col("_block").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        blocked.groupBy(*part, "_block")
+        .agg(F.min(cancel_time).alias("_first"))
+        .select(*part, "_block", F.min("_first").over(later_blocks).alias("_later"))
     )
-    marked = with_side.withColumn(
-        "cancelled_at", F.min(F.when(is_cancel, F.col(spec.event_time))).over(window)
+    events = marked.where(~is_cancel)
+    found = events.join(carry, part + ["_block"], "left").withColumn(
+        "cancelled_at", F.coalesce(F.col("_in_block"), F.col("_later"))
     )
-    return marked.where(~is_cancel & F.col("cancelled_at").isNotNull()).select(
+    return found.where(F.col("cancelled_at").isNotNull()).select(
         spec.entity, spec.event_type, spec.trip, spec.event_time, "cancelled_at"
     )
 

@@ -123,3 +123,32 @@ def test_daily_counts_follow_the_log(spark):
     log = events_df(spark, {1: f"A1@10 L1@{day + 10}", 2: f"A1@{day + 20} xA1@{3 * day + 5}"})
     counts = {r.onsite_day.day: r.onsite for r in daily_onsite_counts_of(log).collect()}
     assert counts == {1: 1, 2: 1, 3: 1, 4: 0}
+
+
+def test_first_canceller_found_across_time_blocks(spark):
+    import random
+
+    from statewright.sources.tables import EVENT_SCHEMA
+
+    rng = random.Random(7)
+    rows = []
+    for widget in (1, 2):
+        for trip in (1, 2, 3):
+            # One busy trip with events spread over many blocks, and two quieter ones.
+            for _ in range(120 if (widget, trip) == (1, 1) else 12):
+                at = minute(rng.randrange(0, 600))
+                rows.append((widget, rng.choice((1, 2, 3, 4)), trip, at, at))
+    rows += rows[:15]  # repeated rows count once
+    log = spark.createDataFrame(rows, EVENT_SCHEMA)
+
+    expected = {}
+    for w, ty, trip, at, _ in set(rows):
+        if ty in (1, 3):
+            later = [c_at for cw, cty, ctrip, c_at, _ in set(rows)
+                     if (cw, cty, ctrip) == (w, ty + 1, trip) and c_at > at]
+            if later:
+                expected[(w, ty, trip, at)] = min(later)
+    assert len(expected) > 50
+    for block in (60 * 1_000_000, 3600 * 1_000_000, 10**15):
+        found = {(r[0], r[1], r[2], r[3]): r[4] for r in derive.cancelled(log, block_micros=block).collect()}
+        assert found == expected
