@@ -153,16 +153,11 @@ def daily_onsite_counts_of(log: DataFrame) -> DataFrame:
     are running sums of the per-day changes.  Every window covers at most one row per
     calendar day of a trip or widget, however many events a busy widget or trip has.
     """
-    spark = log.sparkSession
     valid = valid_events(log).withColumn("_day", F.to_date(F.col(S.event_time)))
     ty, ts = F.col(S.event_type), F.col(S.event_time)
     per_day = valid.groupBy(S.entity, S.trip, "_day").agg(
         *[F.max(F.when(ty == code, ts)).alias(f"_m{code}") for code in S.type_codes]
     )
-    bounds = valid.agg(F.min("_day").alias("first_day"), F.max("_day").alias("last_day")).collect()[0]
-    if bounds.first_day is None:
-        return spark.createDataFrame([], "onsite_day date, onsite bigint")
-
     so_far = Window.partitionBy(S.entity, S.trip).orderBy("_day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -211,10 +206,10 @@ def daily_onsite_counts_of(log: DataFrame) -> DataFrame:
     changes = flags.select(
         "onsite_day", (F.col("_on") - F.coalesce(F.lag("_on").over(by_widget_day), F.lit(0))).alias("_change")
     ).groupBy("onsite_day").agg(F.sum("_change").alias("_change"))
-    # One row per calendar day between the log's bounds: as many rows as days covered.
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(bounds.first_day), F.lit(bounds.last_day))).alias("onsite_day")
-    )
+    # One row per calendar day between the log's first and last event days, from the
+    # per-day aggregate (an empty log gives no days and no rows).
+    bounds = per_day.agg(F.min("_day").alias("_first"), F.max("_day").alias("_last"))
+    days = bounds.select(F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("onsite_day"))
     calendar = Window.orderBy("onsite_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return days.join(changes, "onsite_day", "left").select(
         "onsite_day",

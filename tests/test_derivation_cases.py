@@ -96,6 +96,7 @@ def test_empty_log(spark):
     assert derive.widget_state(empty).count() == 0
     assert derive.widget_state(empty, ties="all").count() == 0
     assert derive.high_water_mark(empty).collect()[0][0] is None
+    assert daily_onsite_counts_of(empty).count() == 0
     assert derive.widget_state(empty).where(is_onsite()).count() == 0
 
 
