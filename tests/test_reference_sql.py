@@ -20,9 +20,7 @@ ODD = [
 
 
 def test_every_reference_query_has_a_job():
-    staged = {"append_event_batch", "queue_drain_restart", "refresh_checkpointed_restart",
-              "stream_refresh", "stream_onsite_count", "stream_queue_populate", "stream_validate_events"}
-    assert set(ORACLE_SQL) - set(JOBS) <= staged
+    assert set(ORACLE_SQL) <= set(JOBS)
 
 
 @pytest.mark.parametrize("name", NAMES)
