@@ -8,13 +8,11 @@ returns the merge rows: every stored or derived widget with the action taken.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from statewright.functions.timestamps import TimeLike
 from statewright.operators import derive, merge
 from statewright.plans import refresh
 from statewright.plans.common import open_store, tables
-from statewright.spec import WIDGETS as S
 
 DEFAULT_NOW = "2025-04-01 00:00:00"
 DEFAULT_SINCE = "2025-03-24 06:00:00"
@@ -57,8 +55,7 @@ def merge_since_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFra
 
 def merge_key(spark: SparkSession, tables_dir: str, widget_id: int = 1000777) -> DataFrame:
     """Refresh one widget from its whole history; the key filter reaches the scan."""
-    store = open_store(spark, tables_dir, "merge-key")
-    return refresh.merge_picked(store, F.col(S.entity) == F.lit(widget_id)).rows
+    return refresh.merge_widget(open_store(spark, tables_dir, "merge-key"), widget_id).rows
 
 
 def refresh_checkpointed(spark: SparkSession, tables_dir: str, now: TimeLike = DEFAULT_NOW) -> DataFrame:

@@ -124,6 +124,15 @@ def merge_picked(
     return _write_merge(store, rows, token)
 
 
+def merge_widget(store: WidgetStore, widget_id: int) -> MergeOutcome:
+    """Refresh one widget from its whole history.  The key is a plain predicate, so it
+    reaches the Parquet scan, and of the store's own log only that widget's bucket is
+    read."""
+    key = F.col(S.entity) == F.lit(widget_id)
+    one = store.spark.createDataFrame([(widget_id,)], f"{S.entity} long")
+    return merge_picked(store, key, log=store.log.covering(one).where(key))
+
+
 def refresh_full(store: WidgetStore, log: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Replace the stored state with every widget that has a live arrival.
 

@@ -139,6 +139,17 @@ def test_single_key_merge(store):
     assert actions(outcome) == {w: "keep" for w in R4 if w not in (3, 15)} | {4: "delete"}
 
 
+def test_single_widget_merge_reads_its_bucket(store):
+    # Once the log is compacted into buckets, one widget's refresh reads its bucket only.
+    store.log.compact()
+    outcome = refresh.merge_widget(store, 4)
+    assert actions(outcome) == {w: "keep" for w in R4 if w not in (3, 15)} | {4: "delete"}
+    store.log.append(events_df(store.spark, {3: "A3@70"}))
+    again = refresh.merge_widget(store, 3)
+    assert actions(again)[3] == "insert"
+    assert {r.last_trip_id for r in store.state.read().where("widget_id = 3").collect()} == {3}
+
+
 def test_drain_keeps_widgets_queued_meanwhile(store):
     queueing.enqueue(store, store.spark.createDataFrame([(1,), (2,)], "widget_id long"))
     picked = store.queue.read()
