@@ -185,14 +185,15 @@ class BucketedLog(SnapshotTable):
         )
 
     def _own(self, location: str) -> bool:
-        return location.startswith(f"{self._data}/")
+        """True for a part written by this table (laid out as ``data/part=<id>``)."""
+        return location.startswith(f"{self._data}/part=")
 
     def _scan(self, locations: list[str], buckets: list[int] | None) -> DataFrame:
         columns = self.schema.fieldNames()
         frames = []
         foreign = [p for p in locations if not self._own(p)]
         if foreign:
-            frames.append(self.spark.read.schema(self.schema).parquet(*foreign))
+            frames.append(self.spark.read.schema(self.schema).parquet(*foreign).select(*columns))
         own = [p for p in locations if self._own(p)]
         if own:
             parts = self.spark.read.option("basePath", self._data).schema(self._stored).parquet(*own)
