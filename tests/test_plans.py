@@ -1,5 +1,7 @@
 """Plan shape: built-in expressions only, no pair-producing joins, filters at the scan."""
 
+import re
+
 import pytest
 
 from statewright.plans import derivation, maintenance
@@ -51,3 +53,18 @@ def test_latest_state_is_one_scan_and_combinable(spark, data_dir):
 def test_no_op_refresh_skips_the_write(spark, data_dir):
     rows = maintenance.merge_since_high_water_mark(spark, f"{data_dir}/sf0.001")
     assert set(r.action for r in rows.collect()) == {"keep"}
+
+
+def test_cancellation_scan_splits_trips_by_time_block(spark, data_dir):
+    df = derivation.cancelled_events(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    text = plan(df)
+    final = text.split("Initial Plan")[0]
+    # The event-level window is partitioned by time block as well as trip, the only
+    # window over a whole trip side sees one row per block, and the log is read once.
+    windows = [line for line in final.splitlines() if "Window [" in line]
+    assert len(windows) == 2
+    events = [w for w in windows if "RangeFrame" in w]
+    assert len(events) == 1
+    assert re.search(r"windowspecdefinition\(widget_id#\d+L?, trip_id#\d+, _side#\d+, _block#\d+L?, ", events[0])
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
