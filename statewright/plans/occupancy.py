@@ -9,6 +9,7 @@ from statewright.functions.predicates import in_range, valid_events
 from statewright.functions.timestamps import TimeLike, ntz
 from statewright.operators import derive
 from statewright.plans.common import tables
+from statewright.session import new_workspace
 from statewright.spec import WIDGETS as S
 
 
@@ -158,6 +159,14 @@ def daily_onsite_counts_of(log: DataFrame) -> DataFrame:
     per_day = valid.groupBy(S.entity, S.trip, "_day").agg(
         *[F.max(F.when(ty == code, ts)).alias(f"_m{code}") for code in S.type_codes]
     )
+    # Every branch below starts from this aggregate, and they part after it, so it is
+    # written once as a table under the checkpoint folder (one row per trip and event
+    # day, far smaller than the log) instead of each branch scanning and aggregating
+    # the log again.
+    spark = log.sparkSession
+    written = f"{new_workspace(spark, 'daily-onsite')}/trip_days"
+    per_day.write.parquet(written)
+    per_day = spark.read.schema(per_day.schema).parquet(written)
     so_far = Window.partitionBy(S.entity, S.trip).orderBy("_day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
