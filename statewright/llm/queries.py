@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from statewright.llm.decontamination import contamination
 from statewright.llm.exact_dedup import duplicate_groups
 from statewright.llm.host_reputation import Rule, judge_urls
+from statewright.llm.language_model import score_texts
 from statewright.llm.main_text import extract_main_text
-from statewright.llm.tables import read_table
+from statewright.llm.mixing import mixing_rates
+from statewright.llm.near_dedup import near_duplicates
+from statewright.llm.quality import fit_quality
+from statewright.llm.tables import fold, read_table
 from statewright.llm.token_counts import token_count
+from statewright.llm.toxicity import fit_toxicity
 
 URL_RULES = [
     Rule("allow", "com/"),
@@ -20,6 +25,8 @@ URL_RULES = [
     Rule("block", "net/fr/"),
 ]
 CONTEXT_TOKENS = 2048
+#: Shares of the tokens for good text in each language and for text of low quality.
+MIXTURE = {"en": 0.50, "de": 0.18, "fr": 0.18, "es": 0.12, "poor": 0.02}
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +62,46 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), token_count(spark, F.col("text")).alias("n_tokens")
     ).withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good text; a quarter of the ids is kept from training."""
+    docs, held_out = read_table(spark, folder, "documents").select("doc_id", "text"), fold(F.col("doc_id"), 4) == 2
+    model = fit_quality(docs.where(~held_out), read_table(spark, folder, "labels").select("doc_id", "quality").where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int")
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; a fifth of the ids is kept from training."""
+    docs, held_out = read_table(spark, folder, "documents").select("doc_id", "text"), fold(F.col("doc_id"), 5) == 0
+    model = fit_toxicity(spark, docs.where(~held_out), read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out))
+    return model.score(docs.select("doc_id", held_out.alias("held_out"), "text")).select("doc.doc_id", "doc.held_out", F.col("toxicity").alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int")
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of near-duplicate documents and the one of each that stays."""
+    return near_duplicates(spark, read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is; a seventh of the ids is kept from training."""
+    held_out = fold(F.col("doc_id"), 7) == 2
+    scored = score_texts(spark, read_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The domain of each labelled document: its language, or poor if of low quality."""
+    known = labels.where("quality IS NOT NULL").select("doc_id", "quality").join(docs.select("doc_id", "lang"), "doc_id")
+    return known.select("doc_id", F.when(F.col("quality") == 0, "poor").otherwise(F.col("lang")).alias("domain"))
+
+
+def mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to read each document so that the domains get their shares of the tokens."""
+    docs = read_table(spark, folder, "documents")
+    rates = mixing_rates(spark, docs, labelled_domains(docs, read_table(spark, folder, "labels")), MIXTURE)
+    return rates.select("doc_id", "n_tokens", "posterior", "rate")
