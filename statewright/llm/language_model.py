@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from statewright.llm.hashing import mix
 from statewright.llm.tables import Workspace
 
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 6 << 20
 LEAST_CHUNKS = 12
 #: One in so many chunks is held out in turn to learn the weights.
 HELD_OUT_CHUNKS = 8
