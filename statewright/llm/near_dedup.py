@@ -81,11 +81,9 @@ def _sketch(text: Column) -> Column:
     @F.pandas_udf("size long, set binary, halves array<long>")
     def sketched(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            sets = [shingles(t) for t in batch]
-            yield pd.DataFrame({
-                "size": [len(s) for s in sets], "set": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                "halves": [half_keys(s) if len(s) else None for s in sets],
-            })
+            sets = map(shingles, batch)  # one at a time in memory
+            rows = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), half_keys(s) if len(s) else None) for s in sets]
+            yield pd.DataFrame(rows, columns=["size", "set", "halves"])
 
     return sketched(text)
 
