@@ -58,6 +58,7 @@ def parse_bookmark(column: Column) -> Column:
     seconds = F.concat(F.regexp_extract(column, _ISO_TEXT, 6), F.lit("."), fraction).try_cast(
         "decimal(8,6)"
     )
+    seconds = F.when(seconds < 60, seconds)
     iso = F.try_make_timestamp_ntz(
         part(_ISO_TEXT, 1), part(_ISO_TEXT, 2), part(_ISO_TEXT, 3),
         part(_ISO_TEXT, 4), part(_ISO_TEXT, 5), seconds,

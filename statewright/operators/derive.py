@@ -329,15 +329,15 @@ def single_event_trips(log: DataFrame, spec: EventLogSpec = WIDGETS) -> DataFram
     """(widget, trip) pairs with exactly one distinct valid event, and that event's type
     and time.
 
-    A trip has one distinct event exactly when its smallest and largest (type, time)
-    pair agree, which one combinable aggregate finds without de-duplicating first."""
-    pair = F.struct(F.col(spec.event_type).alias("ty"), F.col(spec.event_time).alias("ts"))
+    A trip has one distinct event exactly when its smallest and largest type agree, and its
+    smallest and largest time.  Single values keep this a hash aggregate, combined before the
+    shuffle; pairs of them would make Spark sort the log."""
+    kind, time = spec.event_type, spec.event_time
     trips = valid_events(log, spec).groupBy(spec.entity, spec.trip).agg(
-        F.min(pair).alias("_lo"), F.max(pair).alias("_hi")
-    )
-    return trips.where(F.col("_lo") == F.col("_hi")).select(
-        spec.entity, spec.trip, F.col("_lo.ty").alias(spec.event_type), F.col("_lo.ts").alias(spec.event_time)
+        F.min(kind).alias(kind), F.max(kind).alias("_kind"), F.min(time).alias(time), F.max(time).alias("_time")
     )
+    same = (F.col(kind) == F.col("_kind")) & (F.col(time) == F.col("_time"))
+    return trips.where(same).select(spec.entity, spec.trip, kind, time)
 
 
 def distinct_events(log: DataFrame, spec: EventLogSpec = WIDGETS) -> DataFrame:

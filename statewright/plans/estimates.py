@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,15 +9,16 @@ from statewright.functions.timestamps import TimeLike, ntz
 from statewright.operators import derive
 from statewright.plans.checks import reconcile
 from statewright.plans.common import tables
+from statewright.plans.refresh import picked_log
 from statewright.spec import WIDGETS as S
 
 # HyperLogLog++ relative standard deviation; 1% keeps a 5% bound about five deviations away.
 DIRTY_COUNT_RSD = 0.01
 
-# Drift estimate: aim for a relative standard error of 4% (so 10% is 2.5 standard errors),
-# starting from this many sampled rows.
-DRIFT_TARGET_RSE = 0.04
-DRIFT_FIRST_SAMPLE = 20_000
+# Drift estimate: aim for a relative standard error of 3%, so that 10% is over three standard
+# errors, first on the assumption that this fraction of rows has drifted.
+DRIFT_TARGET_RSE = 0.03
+DRIFT_EXPECTED = 0.1
 
 
 def approx_dirty_widget_count(
@@ -43,17 +42,24 @@ def approx_dirty_widget_count(
 
 def _disagreeing(stored_sample: DataFrame, log: DataFrame) -> DataFrame:
     """Sampled stored rows that disagree with the state derived from the log."""
-    derived = derive.widget_state(log.join(stored_sample.select(S.entity), S.entity, "left_semi"))
+    derived = derive.widget_state(picked_log(log, stored_sample))
     issues = reconcile(stored_sample, derived)
     return issues.where(F.col("issue").isin("no_events", "no_arrival", "differs"))
 
 
+def sample_fraction(drift: float, total: int, rse: float = DRIFT_TARGET_RSE) -> float:
+    """The share of ``total`` rows to sample so that the estimate of ``drift`` has the given
+    relative standard error.  A sample that is a large part of its table errs less, so this
+    stays below one for any table."""
+    unlimited = (1 - drift) / (drift * rse**2)
+    return unlimited / (unlimited + total)
+
+
 def estimate_state_drift(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
     """Estimated fraction of stored rows that disagree with the log, from a sample.
 
-    A first Bernoulli sample of about ``DRIFT_FIRST_SAMPLE`` rows gives a rough fraction
-    p; if that sample is too small for the target error, a larger one of about
-    (1 - p) / (p * RSE^2) rows replaces it.  Only sampled widgets are recomputed: their
+    A first Bernoulli sample, sized for the expected drift, gives a rough fraction; if that
+    is so low that the sample misses the target error, a larger one replaces it.  Only sampled widgets are recomputed: their
     keys are semi-joined into the log before aggregating."""
     folder = tables(spark, tables_dir)
     stored, log = folder.state, folder.events
@@ -62,21 +68,19 @@ def estimate_state_drift(spark: SparkSession, tables_dir: str, seed: int = 7) ->
         return spark.createDataFrame([(0.0, 0)], "drift_fraction double, sampled_rows bigint")
 
     def measure(fraction: float, round_seed: int) -> tuple[int, int]:
-        sample = stored if fraction >= 1.0 else stored.sample(fraction=fraction, seed=round_seed)
+        sample = stored.sample(fraction=fraction, seed=round_seed)
         marked = sample.join(
             _disagreeing(sample, log).select(S.entity).withColumn("_bad", F.lit(1)), S.entity, "left"
         )
         row = marked.agg(F.count("*").alias("n"), F.count("_bad").alias("bad")).collect()[0]
         return int(row.n), int(row.bad)
 
-    fraction = min(1.0, DRIFT_FIRST_SAMPLE / total)
+    fraction = sample_fraction(DRIFT_EXPECTED, total)
     n, bad = measure(fraction, seed)
-    if fraction < 1.0 and n > 0:
-        p = max(bad / n, 1.0 / n)
-        needed = math.ceil((1.0 - p) / (p * DRIFT_TARGET_RSE**2))
-        if needed > n:
-            fraction = min(1.0, 1.2 * needed / total)
-            n, bad = measure(fraction, seed + 1)
+    if n and bad < n:
+        needed = sample_fraction(max(bad, 1) / n if n > 1 else DRIFT_EXPECTED, total)
+        if needed > 1.1 * fraction:
+            n, bad = measure(needed, seed + 1)
     estimate = bad / n if n else 0.0
     return spark.createDataFrame([(float(estimate), n)], "drift_fraction double, sampled_rows bigint")
 

@@ -45,13 +45,13 @@ def dedupe_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layout_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the log partitioned by event day, rows ordered by widget and time.
 
-    Range partitioning on (day, widget) gives each write task a contiguous slice, so a
-    busy day is spread over several files instead of one task, and each file covers a
-    narrow widget range that Parquet statistics can skip."""
+    Range partitioning on (day, widget, time) gives each write task a contiguous slice, so a
+    busy day, or a busy widget within it, is spread over several files instead of one task,
+    and each file covers a narrow widget range that Parquet statistics can skip."""
     log = tables(spark, tables_dir).events.withColumn("event_day", F.to_date(F.col(S.event_time)))
     table = SnapshotTable(spark, f"{new_workspace(spark, 'event-layout')}/widget_events", LAID_OUT_EVENT_SCHEMA)
     table.write(
-        log.repartitionByRange("event_day", S.entity),
+        log.repartitionByRange("event_day", S.entity, S.event_time),
         partition_by=["event_day"],
         sort_within=["event_day", S.entity, S.event_time],
     )

@@ -26,6 +26,7 @@ from statewright.functions.predicates import valid_events
 from statewright.functions.timestamps import TimeLike, bookmark_text, ntz, to_datetime
 from statewright.operators import derive, merge
 from statewright.operators.control import INITIAL_LOAD, LAST_LOAD, bookmark_value, with_value
+from statewright.session import new_workspace
 from statewright.sources.store import AUDIT_SCHEMA, WidgetStore
 from statewright.spec import WIDGETS as S
 
@@ -61,12 +62,15 @@ def _nothing_picked(store: WidgetStore) -> MergeOutcome:
 
 def picked_log(log: DataFrame, picked: DataFrame | Column | None) -> DataFrame:
     """The log rows of picked widgets: all rows, rows matching a predicate, or rows
-    whose widget is in a key table."""
+    whose widget is in a key table.
+
+    The join leaves all rows of a widget in one task, and the aggregates after it would keep
+    them there.  Dealing the rows out by trip as well spreads a busy widget."""
     if picked is None:
         return log
     if isinstance(picked, Column):
         return log.where(picked)
-    return log.join(picked.select(S.entity), S.entity, "left_semi")
+    return log.join(picked.select(S.entity), S.entity, "left_semi").repartition(S.entity, S.trip)
 
 
 def split_target(target: DataFrame, picked: DataFrame | Column) -> tuple[DataFrame, DataFrame]:
@@ -161,7 +165,11 @@ def merge_since(
     picked the stored state is left as it is."""
     if since is None:
         return _nothing_picked(store)
-    keys = widgets_after(store.log.read() if log is None else log, since)
+    # Written once: the keys are tested for emptiness and joined twice, and adaptive execution
+    # can split a busy widget's join only if its inputs come straight from their scans.
+    path = f"{new_workspace(store.spark, 'picked')}/keys"
+    widgets_after(store.log.read() if log is None else log, since).write.parquet(path)
+    keys = store.spark.read.schema(f"{S.entity} long").parquet(path)
     if keys.isEmpty():
         return _nothing_picked(store)
     return merge_picked(store, keys, log=log)

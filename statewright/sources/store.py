@@ -74,10 +74,13 @@ class SnapshotTable:
         if self._known is None:
             try:
                 rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_path).collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             found = [Commit(*c) for c in sorted((r.version, r.kind, r.location, r.token) for r in rows)]
-            start = [Commit(0, "snapshot", self.base, None)] if self.base else []
+            self._base_recorded = any(c.version == 0 for c in found)
+            start = [Commit(0, "snapshot", self.base, None)] if self.base and not self._base_recorded else []
             self._known = start + found
         return list(self._known)
 
@@ -114,8 +117,12 @@ class SnapshotTable:
 
     def _commit(self, kind: str, location: str, token: str | None) -> int:
         version = self.version() + 1
-        row = (version, kind, location, token, dt.datetime.now().replace(tzinfo=None))
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        now = dt.datetime.now().replace(tzinfo=None)
+        rows = [(version, kind, location, token, now)]
+        if version > 0 and not self._base_recorded:  # so that the table can be opened without its base
+            rows.insert(0, (0, "snapshot", self.base, None, now))
+        self._base_recorded = True
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._commit_path
         )
         self._known = self.commits() + [Commit(version, kind, location, token)]

@@ -125,9 +125,11 @@ def stream_onsite_count(spark: SparkSession, source: str, store: WidgetStore, co
     def handle(df: DataFrame, batch_id: int) -> None:
         token = f"batch={batch_id}"
         result = refresh_batch(store, df, batch_id)
-        if result is None or counts.has_token(token):
+        if counts.has_token(token):
             return
-        row = spark.createDataFrame([(batch_id, result["onsite"])], COUNT_SCHEMA)
+        # A run may have stopped after writing the state: then the count is taken from it.
+        onsite = result["onsite"] if result else store.state.read().where(is_onsite()).count()
+        row = spark.createDataFrame([(batch_id, onsite)], COUNT_SCHEMA)
         counts.append(row, token=token)
 
     run_stream(spark, source, run, handle, "stream_onsite_count")
@@ -141,7 +143,6 @@ def stream_queue_populate(
     """Keep the refresh queue filled as events arrive: each batch queues the widgets
     with a valid event at or after ``start`` that are not queued yet.  Returns the
     queue, with ``newly_added`` true for widgets added by the stream."""
-    initial_version = store.queue.version()
     bound = ntz(start)
 
     def handle(df: DataFrame, batch_id: int) -> None:
@@ -153,6 +154,9 @@ def stream_queue_populate(
         store.queue.append(fresh, token=token)
 
     run_stream(spark, source, run, handle, "stream_queue_populate")
+    # The stream's own writes carry batch tokens, those of earlier runs included.
+    own = [c.version for c in store.queue.commits() if (c.token or "").startswith("batch=")]
+    initial_version = min(own) - 1 if own else store.queue.version()
     initial = store.queue.read(initial_version).select(S.entity, F.lit(False).alias("newly_added"))
     final = store.queue.read().select(S.entity)
     added = final.join(initial.select(S.entity), S.entity, "left_anti").select(

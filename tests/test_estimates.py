@@ -32,9 +32,8 @@ def test_drift_estimate_close_to_exact(spark, data_dir):
         assert abs(row.drift_fraction - exact) <= 0.10 * exact
 
 
-def test_drift_estimate_samples_when_the_table_is_large(spark, data_dir, monkeypatch):
-    folder = f"{data_dir}/odd"
-    monkeypatch.setattr(estimates, "DRIFT_FIRST_SAMPLE", 2_000)
+def test_drift_estimate_samples_tables_of_any_size(spark, data_dir):
+    assert all(0 < estimates.sample_fraction(0.1, n) < 1 for n in (1, 1_000, 10**12))
+    folder = f"{data_dir}/sf0.01"
     row = estimates.estimate_state_drift(spark, folder, seed=11).collect()[0]
-    total = tables(spark, folder).state.count()
-    assert row.sampled_rows < total
+    assert 0 < row.sampled_rows < 0.8 * tables(spark, folder).state.count()

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from statewright.operators import derive
 from statewright.plans import derivation, maintenance
 from statewright.plans.catalog import JOBS
 from statewright.plans.common import tables
-from statewright.plans.refresh import widgets_after
+from statewright.plans.refresh import picked_log, widgets_after
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -68,3 +69,32 @@ def test_cancellation_scan_splits_trips_by_time_block(spark, data_dir):
     assert len(events) == 1
     assert re.search(r"windowspecdefinition\(widget_id#\d+L?, trip_id#\d+, _side#\d+, _block#\d+L?, ", events[0])
     assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
+@pytest.mark.parametrize("computed", [False, True], ids=["queue", "since"])
+def test_busy_widget_is_split_in_narrow_refreshes(spark, data_dir, scratch, computed):
+    folder = tables(spark, f"{data_dir}/sf0.01")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    # Eight files, since a partition can be split only between the tasks that wrote it.
+    folder.events.repartition(8).write.parquet(f"{scratch}/log")
+    log = spark.read.parquet(f"{scratch}/log")
+    keys = folder.queue
+    if computed:
+        widgets_after(folder.events, "2025-03-24").write.parquet(f"{scratch}/keys")
+        keys = spark.read.parquet(f"{scratch}/keys")
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        state = derive.widget_state(picked_log(log, keys))
+        state.collect()
+        text = state._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "skew=true" in text
+    assert re.search(r"hashpartitioning\(widget_id#\d+L?, trip_id", text)

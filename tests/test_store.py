@@ -96,3 +96,14 @@ def test_bucketed_log_reads_a_seeded_folder_whole(spark, scratch):
     covered = rows(log.covering(keys))
     assert [r for r in covered if r[0] == 3] == [r for r in rows(log.read()) if r[0] == 3]
     assert len([r for r in covered if r[2] == 1]) == 11
+
+
+def test_base_is_recorded_with_the_first_write(spark, scratch):
+    schema = T.StructType([T.StructField("x", T.LongType())])
+    spark.range(3).toDF("x").write.parquet(f"{scratch}/base")
+    table = SnapshotTable(spark, f"{scratch}/table", schema, base=f"{scratch}/base")
+    table.append(spark.range(5, 6).toDF("x"))
+    table.append(spark.range(6, 7).toDF("x"))
+    for base in (None, f"{scratch}/base"):
+        again = SnapshotTable(spark, f"{scratch}/table", schema, base=base)
+        assert sorted(r.x for r in again.read().collect()) == [0, 1, 2, 5, 6]

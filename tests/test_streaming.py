@@ -1,5 +1,6 @@
 """Stream jobs over small event files written by the test, one folder per arrival."""
 
+import pytest
 from helpers import events_df, seeded_store, spark_bag, write_tables
 from pyspark.sql import functions as F
 from test_derivation_cases import CASES
@@ -84,6 +85,33 @@ def test_stream_onsite_count(spark, scratch):
     assert counts.read().count() == 4
 
 
+def test_onsite_count_after_a_stop_between_its_writes(spark, scratch):
+    class Stopping(SnapshotTable):
+        def append(self, df, token=None):
+            raise RuntimeError("stopped before the count was written")
+
+    land(events_df(spark, CASES), f"{scratch}/landing", 1)
+    run = streams.StreamRun(checkpoint=f"{scratch}/progress")
+    source, folder = f"{scratch}/landing/piece-*", f"{scratch}/counts"
+    with pytest.raises(Exception, match="stopped before the count"):
+        streams.stream_onsite_count(spark, source, WidgetStore(spark, f"{scratch}/store"), Stopping(spark, folder, streams.COUNT_SCHEMA), run)
+    counts = SnapshotTable(spark, folder, streams.COUNT_SCHEMA)
+    result = streams.stream_onsite_count(spark, source, WidgetStore(spark, f"{scratch}/store"), counts, run)
+    assert result.collect()[0].onsite == 6
+
+
+def test_queue_remembers_what_an_earlier_run_added(spark, scratch):
+    log = events_df(spark, CASES)
+    tables = write_tables(spark, f"{scratch}/tables", queue=[2, 99])
+    run = streams.StreamRun(checkpoint=f"{scratch}/progress")
+    ids = sorted({r.widget_id for r in log.select("widget_id").collect()})
+    for i, part in enumerate((ids[:5], ids[5:])):
+        log.where(F.col("widget_id").isin(part)).write.parquet(f"{scratch}/landing/piece-{i}")
+        store = WidgetStore(spark, f"{scratch}/store", {"queue": f"{tables}/refresh_queue.parquet"})
+        result = streams.stream_queue_populate(spark, f"{scratch}/landing/piece-*", store, "2025-02-01 00:00:00", run)
+    assert {(r.widget_id, r.newly_added) for r in result.collect()} == {(2, False), (99, False)} | {(w, True) for w in {*ids} - {2, 99}}
+
+
 def test_stream_queue_populate(spark, scratch):
     log = events_df(spark, CASES)
     land(log, f"{scratch}/landing", 3)
