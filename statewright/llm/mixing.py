@@ -12,7 +12,6 @@ follows from its own probabilities and the totals of the steps so far.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,33 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from statewright.llm.shapes import surface
+from statewright.llm.shapes import surface, token_codes, word_slots
 from statewright.llm.tables import Workspace
 
 #: Most labelled documents that the domain classifier is fitted on.
 SAMPLE_ROWS = 8_000
-WORD_SLOTS = 256
-REMEMBERED = 500_000
-
-
-class _Slots(dict):
-    def __missing__(self, token: str) -> int:
-        slot = zlib.crc32(token.strip(".,;:!?").lower().encode("utf-8", "replace")) % WORD_SLOTS
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(token) <= 64:
-            self[token] = slot
-        return slot
-
-
-_slots = _Slots()
 
 
 def _describe(text: str | None) -> tuple[np.ndarray, int]:
     """Shares of hashed words and surface features, and the number of tokens."""
     tokens = (text or "").split()
-    words = np.bincount(np.fromiter(map(_slots.__getitem__, tokens), np.int64, len(tokens)), minlength=WORD_SLOTS)
-    return np.concatenate([10 * words / max(1, len(tokens)), surface(text or "", tokens)]), len(tokens)
+    codes = token_codes(tokens)
+    return np.concatenate([10 * word_slots(codes) / max(1, len(tokens)), surface(text or "", tokens, codes)]), len(tokens)
 
 
 @F.pandas_udf(ArrayType(DoubleType()))
@@ -58,13 +42,13 @@ def _described(texts: pd.Series) -> pd.Series:
     return pd.Series([_describe(t)[0] for t in texts], dtype="object")
 
 
-def _domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str], sample_rows: int) -> DataFrame:
+def _domain_posteriors(work: Workspace, docs: DataFrame, labelled: DataFrame, domains: list[str], sample_rows: int) -> DataFrame:
     """doc_id, mark (hash of the text), n_tokens and posterior: an array in the order of
     ``domains``."""
     known = labelled.where(F.col("domain").isin(domains)).groupBy("doc_id").agg(F.min("domain").alias("domain"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")).cast("double") - 1
-    rows = docs.join(chosen, "doc_id").select(number.alias("label"), array_to_vector(_described("text")).alias("features"))
+    rows = work.store(docs.join(chosen, "doc_id").select(number.alias("label"), array_to_vector(_described("text")).alias("features")))
     model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=60).fit(rows.coalesce(4))
     weights, bias = model.coefficientMatrix.toArray().T, model.interceptVector.toArray()
 
@@ -134,7 +118,7 @@ def mixing_rates(
     if len(domains) < 2:
         size = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"\s+"), lambda w: w != ""))
         return docs.select("doc_id", F.xxhash64("text").alias("mark"), size.cast("long").alias("n_tokens"), F.array(*[F.lit(1.0) for _ in domains]).cast("array<double>").alias("posterior"), F.lit(1.0).alias("rate")).distinct()
-    rows = work.store(_domain_posteriors(docs, labelled, domains, sample_rows))
+    rows = work.store(_domain_posteriors(work, docs, labelled, domains, sample_rows))
     shared = _sums(rows, len(domains), None).reshape(len(domains), -1)
     tokens = max(shared.sum(), 1.0)
     wanted = np.array([targets[d] for d in domains]) / sum(targets[d] for d in domains)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 
 import numpy as np
 
@@ -19,36 +20,54 @@ _MASKED = re.compile(r"[^\W\d_][0-9@$*#]+[^\W\d_]")
 REMEMBERED = 500_000
 
 
-class _Looks(dict):
-    """A token's flags and number of punctuation characters, worked out once."""
+#: A token's code: flags, number of punctuation characters, word slot and a checksum.
+SYMBOLS_AT, SLOT_AT, CHECKSUM_AT = 4, 12, 20
+#: Slots over which words, without case and punctuation around them, are spread by a hash.
+WORD_SLOTS = 256
+#: Which flags each of the sixteen combinations has.
+_HAS = np.array([[k & flag > 0 for flag in (ALL_CAPS, SYMBOL_RUN, BARE_SYMBOLS, OBFUSCATED)] for k in range(16)], np.float64)
 
-    def __missing__(self, token: str) -> tuple[int, int]:
-        symbols = sum(not c.isalnum() for c in token)
-        look = (
-            ALL_CAPS * (token.isupper() and len(token) - symbols > 1) | SYMBOL_RUN * bool(_RUN.search(token))
-            | BARE_SYMBOLS * (symbols == len(token)) | OBFUSCATED * bool(_MASKED.search(token)),
-            min(symbols, 255),
+
+class _Codes(dict):
+    """A token's code, worked out once."""
+
+    def __missing__(self, token: str) -> int:
+        symbols = 0 if token.isalnum() else sum(not c.isalnum() for c in token)
+        flags = (
+            ALL_CAPS * (token.isupper() and len(token) - symbols > 1) | SYMBOL_RUN * bool(symbols > 1 and _RUN.search(token))
+            | BARE_SYMBOLS * (symbols == len(token)) | OBFUSCATED * bool(not token.isalpha() and _MASKED.search(token))
         )
+        slot = zlib.crc32(token.strip(".,;:!?").lower().encode("utf-8", "replace")) % WORD_SLOTS
+        checksum = zlib.crc32(token.encode("utf-8", "replace"))
+        code = flags | min(symbols, 255) << SYMBOLS_AT | slot << SLOT_AT | checksum << CHECKSUM_AT
         if len(self) >= REMEMBERED:
             self.clear()
         if len(token) <= 64:
-            self[token] = look
-        return look
+            self[token] = code
+        return code
+
+
+_codes = _Codes()
+
+
+def token_codes(tokens: list[str]) -> np.ndarray:
+    return np.fromiter(map(_codes.__getitem__, tokens), np.int64, len(tokens))
 
 
-_looks = _Looks()
+def word_slots(codes: np.ndarray) -> np.ndarray:
+    """How many of the tokens fall into each word slot."""
+    return np.bincount(codes >> SLOT_AT & WORD_SLOTS - 1, minlength=WORD_SLOTS)
 
 
-def surface(text: str, tokens: list[str]) -> list[float]:
+def surface(text: str, tokens: list[str], codes: np.ndarray | None = None) -> list[float]:
     """The features in the order of NAMES; an empty text has zeros."""
     n = len(tokens)
     if not n:
         return [0.0] * len(NAMES)
-    flags, symbols = zip(*map(_looks.__getitem__, tokens))
-    seen = np.bincount(np.frombuffer(bytes(flags), np.uint8), minlength=16)
-    share = lambda flag: float(sum(seen[k] for k in range(16) if k & flag)) / n
-    lines = [line for line in text.split("\n") if line.strip()]
+    codes = token_codes(tokens) if codes is None else codes
+    shares = np.bincount(codes & 15, minlength=16) @ _HAS / n
+    lines = [line for line in text.split("\n") if line and not line.isspace()]
     return [
-        math.log1p(n), sum(map(len, tokens)) / n, share(ALL_CAPS), share(SYMBOL_RUN), share(BARE_SYMBOLS), share(OBFUSCATED),
-        sum(symbols) / n, sum(map(str.__eq__, tokens, tokens[1:])) / n, len(set(tokens)) / n, 1 - len(set(lines)) / max(1, len(lines)),
+        math.log1p(n), sum(map(len, tokens)) / n, *shares.tolist(), int((codes >> SYMBOLS_AT & 255).sum()) / n,
+        int(np.count_nonzero(codes[1:] == codes[:-1])) / n, len(set(tokens)) / n, 1 - len(set(lines)) / max(1, len(lines)),
     ]
