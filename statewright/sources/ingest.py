@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from statewright.sources.store import SnapshotTable
 from statewright.spec import WIDGETS, EventLogSpec
@@ -48,6 +49,28 @@ def bulk_load(
     return log.read()
 
 
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """CSV lines (a text column ``value``, header lines included) as typed columns, with the
+    full text in ``line`` and, where a field is missing or of another type, in ``malformed``."""
+    header = ",".join(schema.names)
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema) + ", malformed string"
+    options = {"columnNameOfCorruptRecord": "malformed", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    parsed = lines.where(F.col("value") != header).select(F.col("value").alias("line"), F.from_csv("value", fields, options).alias("event"))
+    return parsed.select("line", "event.*")
+
+
+def bulk_load_lines(
+    lines: DataFrame, schema: StructType, event_types: DataFrame, log: SnapshotTable, rejected: SnapshotTable, spec: EventLogSpec = WIDGETS
+) -> DataFrame:
+    """Replace the log's contents with the valid entries of CSV ``lines``; the full text of
+    every other line goes to ``rejected`` (one column, line).  Returns the log as written."""
+    parsed = parse_lines(lines, schema)
+    checked = validate(parsed.where("malformed IS NULL"), event_types, spec)
+    rejected.append(checked.invalid.select("line").unionByName(parsed.where("malformed IS NOT NULL").select("line")))
+    log.write(collapse(checked.valid, spec))
+    return log.read()
+
+
 def new_entries(batch: DataFrame, event_types: DataFrame, existing: DataFrame, spec: EventLogSpec = WIDGETS) -> Validated:
     """Entries of ``batch`` that ``existing`` lacks (valid), and the batch's bad rows."""
     checked = validate(batch, event_types, spec)
