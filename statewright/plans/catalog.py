@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statewright.plans import checks, derivation, estimates, ingest, maintenance, occupancy
+from statewright.plans import checks, derivation, estimates, ingest, maintenance, occupancy, strategies
 from statewright.plans import queue as queueing
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -69,6 +69,7 @@ JOBS: dict[str, Job] = {
     "merge_changed": maintenance.merge_changed,
     "merge_counts": maintenance.merge_counts,
     "merge_since": maintenance.merge_since,
+    "merge_since_pruned": maintenance.merge_since_pruned,
     "merge_since_high_water_mark": maintenance.merge_since_high_water_mark,
     "merge_key": maintenance.merge_key,
     "refresh_checkpointed": maintenance.refresh_checkpointed,
@@ -76,6 +77,7 @@ JOBS: dict[str, Job] = {
     "close_single_event_trips": maintenance.close_single_event_trips,
     "replay_daily_refresh": maintenance.replay_daily_refresh,
     "refresh_audit_log": maintenance.refresh_audit_log,
+    "compare_refresh_strategies": strategies.compare_refresh_strategies,
     # The refresh queue.
     "merge_queued": queueing.merge_queued,
     "onsite_requeue_merge": queueing.onsite_requeue_merge,

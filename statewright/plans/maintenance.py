@@ -8,11 +8,13 @@ returns the merge rows: every stored or derived widget with the action taken.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statewright.functions.timestamps import TimeLike
 from statewright.operators import derive, merge
 from statewright.plans import refresh
 from statewright.plans.common import open_store, tables
+from statewright.plans.ingest import layout_event_log
 
 DEFAULT_NOW = "2025-04-01 00:00:00"
 DEFAULT_SINCE = "2025-03-24 06:00:00"
@@ -45,6 +47,14 @@ def merge_since(spark: SparkSession, tables_dir: str, since: TimeLike = DEFAULT_
     return refresh.merge_since(open_store(spark, tables_dir, "merge-since"), since).rows
 
 
+def merge_since_pruned(spark: SparkSession, tables_dir: str, since: TimeLike = DEFAULT_SINCE) -> DataFrame:
+    """The time-filtered merge over the log laid out by event day, with the number of days
+    searched for widgets to refresh and the number read in all, on every row."""
+    store = open_store(spark, tables_dir, "merge-since-pruned")
+    outcome, searched, read = refresh.merge_since_by_day(store, since, layout_event_log(spark, tables_dir))
+    return outcome.rows.select("*", F.lit(searched).cast("int").alias("days_searched"), F.lit(read).cast("int").alias("days_read"))
+
+
 def merge_since_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time-filtered merge bounded by the log's own latest event: picks nothing, and
     the time filter lets Parquet statistics skip every row group."""

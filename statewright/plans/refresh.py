@@ -17,6 +17,7 @@ them when they turn out small at run time.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -26,10 +27,12 @@ from statewright.functions.predicates import valid_events
 from statewright.functions.timestamps import TimeLike, bookmark_text, ntz, to_datetime
 from statewright.operators import derive, merge
 from statewright.operators.control import INITIAL_LOAD, LAST_LOAD, bookmark_value, with_value
-from statewright.session import new_workspace
-from statewright.sources.store import AUDIT_SCHEMA, WidgetStore
+from statewright.sources import ingest
+from statewright.sources.store import AUDIT_SCHEMA, SnapshotTable, WidgetStore
 from statewright.spec import WIDGETS as S
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass
 class MergeOutcome:
@@ -52,7 +55,9 @@ def _write_merge(store: WidgetStore, rows: DataFrame, token: str | None = None)
     observation = Observation("merge_actions")
     version = store.state.write(rows.observe(observation, *merge.count_columns()), token=token)
     counts = {k: int(v) for k, v in observation.get.items()}
-    return MergeOutcome(store.state.labelled(version), counts, version)
+    outcome = MergeOutcome(store.state.labelled(version), counts, version)
+    logger.info("merge affected %d rows: %s", outcome.affected, counts)
+    return outcome
 
 
 def _nothing_picked(store: WidgetStore) -> MergeOutcome:
@@ -146,7 +151,9 @@ def refresh_full(store: WidgetStore, log: DataFrame | None = None) -> tuple[Data
     fresh = derive.widget_state(events).where(F.col(S.arrival).isNotNull())
     loaded = fresh.withColumn("action", F.lit("insert"))
     store.state.write(loaded.observe(observation, F.count("*").alias("rows")))
-    return store.state.read(), int(observation.get["rows"])
+    written = int(observation.get["rows"])
+    logger.info("full refresh wrote %d rows", written)
+    return store.state.read(), written
 
 
 def widgets_after(log: DataFrame, since: TimeLike, inclusive: bool = False) -> DataFrame:
@@ -171,6 +178,42 @@ def merge_since(
     return merge_picked(store, keys, log=log)
 
 
+def merge_since_by_day(store: WidgetStore, since: TimeLike, log: DataFrame) -> tuple[MergeOutcome, int, int]:
+    """``merge_since`` over a log partitioned by ``event_day``.
+
+    Only the partitions from the day of ``since`` on are searched for widgets to pick.
+    Their recomputation needs their whole history, so when any are picked every day is
+    read.  Returns the outcome, the number of days searched and the number read."""
+    day = F.col("event_day")
+    recent = day >= F.lit(to_datetime(since).date())
+    days = log.select(day).distinct().agg(F.count_if(recent), F.count(day)).first()
+    keys = widgets_after(log.where(recent), since)
+    if keys.isEmpty():
+        return _nothing_picked(store), days[0], days[0]
+    return merge_picked(store, keys, log=log), days[0], days[1]
+
+
+def load_and_refresh(
+    store: WidgetStore, batch: DataFrame, event_types: DataFrame, rejected: SnapshotTable, token: str | None = None
+) -> tuple[DataFrame, MergeOutcome]:
+    """Append the entries of a delivered batch that the log lacks, then refresh the widgets
+    they belong to, however old the entries are.  Invalid rows go to ``rejected``.
+
+    Returns the merge rows with ``new_events``, each widget's number of appended entries,
+    and the outcome.  After a stop between the append and the refresh, a rerun under the
+    same ``token`` finds the entries appended before and refreshes their widgets."""
+    loaded = [c.version for c in store.log.commits() if token and c.token == token]
+    if loaded:
+        appended = store.log.read_commit(loaded[0])
+    else:
+        appended = ingest.append_batch(batch, event_types, store.log, rejected, token)
+    per_widget = appended.groupBy(S.entity).agg(F.count("*").alias("new_events"))
+    outcome = merge_picked(store, per_widget)
+    logger.info("appended %d entries", appended.count())
+    rows = outcome.rows.join(per_widget, S.entity, "left")
+    return rows.withColumn("new_events", F.coalesce("new_events", F.lit(0))), outcome
+
+
 def advance_bookmark(store: WidgetStore, now: TimeLike, key: str = LAST_LOAD) -> None:
     """Store ``now`` as the next bookmark; called only after the state write."""
     store.params.write(with_value(store.params.read(), key, bookmark_text(now)))
