@@ -2,8 +2,9 @@
 
 A streaming parser turns a page into lines: the text between two block-level tags, with the
 number of tags in it and the element that holds it.  Elements that never hold article text
-(menus, forms, scripts, adverts, reader comments) are left out by name, role or class.  The
-ratios of the remaining lines are smoothed with a Gaussian, and two-means clustering sets
+(menus, forms, scripts) are left out by their tag.  Others (adverts, sidebars, reader comments)
+are left out by class, id or role, unless they are the article or hold most of the page's
+text: a wrapper is often named after a part that it contains.  The ratios of the remaining lines are smoothed with a Gaussian, and two-means clustering sets
 the threshold that separates content lines from the rest.  The smallest element that holds
 nearly all text of the content lines is the article, and all of its lines are kept, so that
 short paragraphs and headings between long ones survive.
@@ -30,20 +31,45 @@ MARKS = frozenset(
     "disclaimer disqus dialog footer gdpr masthead menu modal nav navbar navigation newsletter notice notices overlay pagination popup promo promoted "
     "recommended related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that turn a name into a state of the element: has-sidebar, comments-open.
+STATES = frozenset("allowed closed disabled enabled has have no open with without".split())
 #: Elements that can hold an article, as against a paragraph of it.
 HOLDERS = frozenset("article body center div main section td".split())
 SMOOTHING = 1.0
 #: Share of the content lines' text that the chosen element must hold.
 HOLDS = 0.9
+#: The one kind of part that can be longer than the article.
+READERS = frozenset("comment comments disqus replies respond".split())
+#: Characters for each tag from which a line is prose.
+PROSE = 100
+#: Share of an element and the unnamed rest from which it is more than the part it is named after.
+WHOLE = 0.75
 CLASS_WORDS = re.compile(r"[a-z]+")
 
 
+def _marked(attrs: list) -> str:
+    """What the names of an element say: readers' words, another part outside of the article,
+    mixed if only some of its classes name a part, or nothing."""
+    classes, found = [], set()
+    for name, value in attrs:
+        if value and name in ("class", "id", "role"):
+            for words in map(CLASS_WORDS.findall, value.lower().split()):
+                marks = MARKS.intersection(words) if STATES.isdisjoint(words) else set()
+                found |= marks
+                classes.append(bool(marks))
+                if marks and name != "class":
+                    return "part" if READERS.isdisjoint(marks) else "readers"
+    if not found:
+        return ""
+    return "mixed" if not all(classes) else "part" if READERS.isdisjoint(found) else "readers"
+
+
 class _Lines(HTMLParser):
     """Collects lines as [element, text pieces, tags]; elements are numbers with a parent."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.parents, self.tags_of = [0], [""]
+        self.parents, self.tags_of, self.marks = [0], [""], [""]
         self.open = [("", 0, False)]  # tag, element, whether its text is skipped
         self.lines: list[list] = []
         self.fresh()
@@ -63,19 +89,11 @@ class _Lines(HTMLParser):
             return True
         if tag == "header":
             return not any(t in ("article", "main") for t, _, _ in self.open)
-        if tag in ("html", "body", "main"):
-            return False
-        for name, value in attrs:
-            if name == "hidden":
-                return True
-            if value and name in ("class", "id", "role"):
-                value = value.lower()
-                if not MARKS.isdisjoint(CLASS_WORDS.findall(value)):
-                    return True
-        return False
+        return tag not in ("html", "body", "main") and any(name == "hidden" for name, _ in attrs)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in INLINE and not (attrs and self.skips(tag, attrs)):
+        mark = _marked(attrs) if attrs and tag not in ("html", "body", "main") else ""
+        if tag in INLINE and not mark and not (attrs and self.skips(tag, attrs)):
             self.tags += 1
             return
         self.end_line()
@@ -86,6 +104,7 @@ class _Lines(HTMLParser):
             self.leave(tag, within=True)
         self.parents.append(self.open[-1][1])
         self.tags_of.append(tag)
+        self.marks.append(mark)
         self.open.append((tag, len(self.parents) - 1, self.open[-1][2] or self.skips(tag, attrs)))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -141,6 +160,45 @@ def _threshold(values: list[float]) -> float:
     return (low + high) / 2
 
 
+def _without_parts(page: _Lines) -> list[list]:
+    """The lines outside elements that are left out for their names."""
+    parents, tags, marks = page.parents, page.tags_of, page.marks
+    if not any(marks):
+        return page.lines
+    n = len(parents)
+    within = [""] * n  # the outermost part that holds an element
+    in_article = [False] * n
+    for e in range(1, n):  # parents have lower numbers than children
+        within[e] = within[parents[e]] or marks[e].replace("mixed", "")
+        in_article[e] = in_article[parents[e]] or tags[parents[e]] == "article"
+    text, unnamed, written = [0] * n, [0] * n, [0] * n  # characters in all, outside of parts, not by readers
+    for e, line, _ in page.lines:
+        text[e] += len(line)
+        unnamed[e] += len(line) * (not within[e])
+        written[e] += len(line) * (within[e] != "readers")
+    articles = [0] * n
+    for e in range(n - 1, 0, -1):
+        articles[e] += tags[e] == "article" and written[e] > 0
+        for sums in (text, unnamed, written, articles):
+            sums[parents[e]] += sums[e]
+
+    def holds_article(e: int) -> bool:
+        if tags[e] == "article" and not in_article[e]:
+            return marks[e] == "mixed" or 2 * text[e] > text[0]
+        if marks[e] == "mixed":
+            return 2 * unnamed[e] > unnamed[0] or 2 * written[e] > written[0]
+        if articles[e] < articles[0]:  # the page says that its article is elsewhere
+            return False
+        if marks[e] == "readers":
+            return 2 * text[e] > text[0] and written[0] < PROSE
+        return 2 * written[e] > written[0] and text[e] >= WHOLE * (text[e] + unnamed[0])
+
+    left_out = [False] * n
+    for e in range(1, n):
+        left_out[e] = left_out[parents[e]] or bool(marks[e]) and not holds_article(e)
+    return [line for line in page.lines if not left_out[line[0]]]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: lines in page order, joined by one space; see the module."""
     if not html:
@@ -148,7 +206,7 @@ def main_text(html: str | None) -> str:
     page = _Lines()
     page.feed(html)
     page.close()
-    lines = page.lines
+    lines = _without_parts(page)
     if not lines:
         return ""
     ratios = _smooth([len(text) / max(1, tags) for _, text, tags in lines], SMOOTHING)

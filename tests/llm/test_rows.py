@@ -29,6 +29,20 @@ def test_main_text_keeps_the_article_only():
     assert main_text(PAGE.replace("article>", "div>")) == ARTICLE
 
 
+@pytest.mark.parametrize("names", ['class="content has-sidebar"', 'class="post comments-open"', 'class="layout share"', 'id="sidebar-layout"'])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_in_a_wrapper_named_after_a_part(tag, names):
+    assert main_text(PAGE.replace("<article>", f"<{tag} {names}>").replace("</article>", f"</{tag}>")) == ARTICLE
+    around = PAGE.replace("<article>", f"<div {names}><{tag}>").replace("</article>", f"</{tag}></div>")
+    assert main_text(around) == ARTICLE
+
+
+def test_main_text_without_comments_longer_than_the_article():
+    comment = "<p>A reader's comment that is at least as long as any paragraph of the article above.</p>"
+    long = PAGE.replace(comment, 20 * comment)
+    assert main_text(long) == main_text(long.replace("article>", "div>")) == ARTICLE
+
+
 @pytest.mark.parametrize("html", [None, "", "<nav>Menu</nav>", "<p></p>", "<", "</div></p>"])
 def test_main_text_of_pages_without_any(html):
     assert main_text(html) in ("", "<")
