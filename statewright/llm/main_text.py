@@ -5,9 +5,10 @@ number of tags in it and the element that holds it.  Elements that never hold ar
 (menus, forms, scripts) are left out by their tag.  Others (adverts, sidebars, reader comments)
 are left out by class, id or role, unless they are the article or hold most of the page's
 text: a wrapper is often named after a part that it contains.  The ratios of the remaining lines are smoothed with a Gaussian, and two-means clustering sets
-the threshold that separates content lines from the rest.  The smallest element that holds
-nearly all text of the content lines is the article, and all of its lines are kept, so that
-short paragraphs and headings between long ones survive.
+the threshold that separates content lines from the rest; long lines are content at any
+threshold.  An <article> or <main> that holds nearly all text of the content lines is taken.
+On other pages it is the smallest element that holds every content line.  All of its lines are
+kept, so that short paragraphs and headings between long ones survive.
 """
 
 from __future__ import annotations
@@ -36,12 +37,12 @@ STATES = frozenset("allowed closed disabled enabled has have no open with withou
 #: Elements that can hold an article, as against a paragraph of it.
 HOLDERS = frozenset("article body center div main section td".split())
 SMOOTHING = 1.0
-#: Share of the content lines' text that the chosen element must hold.
+#: Share of the content lines' text that an element marked up as the article must hold.
 HOLDS = 0.9
 #: The one kind of part that can be longer than the article.
 READERS = frozenset("comment comments disqus replies respond".split())
-#: Characters for each tag from which a line is prose.
-PROSE = 100
+#: Characters for each tag from which a line is prose, and from which it can be a sentence.
+PROSE, SENTENCE = 100, 25
 #: Share of an element and the unnamed rest from which it is more than the part it is named after.
 WHOLE = 0.75
 CLASS_WORDS = re.compile(r"[a-z]+")
@@ -212,14 +213,17 @@ def main_text(html: str | None) -> str:
     ratios = _smooth([len(text) / max(1, tags) for _, text, tags in lines], SMOOTHING)
     cut = _threshold(ratios)
     held = [0] * len(page.parents)
-    for (element, text, _), ratio in zip(lines, ratios):
-        if ratio >= cut:
-            held[element] += len(text)
+    content = [(element, text, len(text) / max(1, tags)) for (element, text, tags), ratio in zip(lines, ratios) if ratio >= cut or len(text) >= PROSE * max(1, tags)]
+    # A word or two beside a long paragraph, such as the site's name, has a high ratio only by smoothing.
+    for element, text, _ in [c for c in content if c[2] >= SENTENCE] or content:
+        held[element] += len(text)
     for element in range(len(held) - 1, 0, -1):  # children have higher numbers than parents
         held[page.parents[element]] += held[element]
-    enough = HOLDS * held[0]
-    article = max((e for e in range(1, len(held)) if held[e] >= enough and page.tags_of[e] in HOLDERS), default=0)
-    above = [article]
+
+    def smallest(enough: float) -> int:
+        return max((e for e in range(1, len(held)) if held[e] >= enough and page.tags_of[e] in HOLDERS), default=0)
+
+    article, above = smallest(held[0]), [smallest(HOLDS * held[0])]
     while above[-1]:
         above.append(page.parents[above[-1]])
     for tag in ("article", "main"):  # a page that says where its article is, is taken at its word

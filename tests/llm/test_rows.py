@@ -43,6 +43,14 @@ def test_main_text_without_comments_longer_than_the_article():
     assert main_text(long) == main_text(long.replace("article>", "div>")) == ARTICLE
 
 
+@pytest.mark.parametrize("paragraphs", [1, 20])
+def test_main_text_of_an_article_in_several_elements(paragraphs):
+    lead, text = "lead " * 40, "text " * (1000 // paragraphs)
+    body = f"<p>{text}</p>" * paragraphs
+    page = f'<body><div>Site</div><div><div class="lead">{lead}</div><h2>Heading</h2><div class="text">{body}</div></div><div>Imprint</div></body>'
+    assert main_text(page).split() == ["lead"] * 40 + ["Heading"] + ["text"] * 1000
+
+
 @pytest.mark.parametrize("html", [None, "", "<nav>Menu</nav>", "<p></p>", "<", "</div></p>"])
 def test_main_text_of_pages_without_any(html):
     assert main_text(html) in ("", "<")
