@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statewright.llm.tables import Workspace
+from statewright.llm.tables import Workspace, with_row_ids
 
 BLOCK_CHARS = 16_384
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -102,6 +102,8 @@ def duplicate_groups(
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with the smallest id of each group of equal texts, columns unchanged."""
-    groups = duplicate_groups(spark, docs)
-    return docs.join(groups.where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One row of each group of equal texts, columns unchanged: the one with the smallest id,
+    or one without an id if the group has no other."""
+    rows = with_row_ids(Workspace(spark, "exact-dedup"), docs)
+    kept = duplicate_groups(spark, rows, id_col="_row").where("kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from statewright.llm.components import components
 from statewright.llm.hashing import mix
-from statewright.llm.tables import Workspace
+from statewright.llm.tables import Workspace, with_row_ids
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -187,5 +187,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each component, columns unchanged."""
-    return docs.join(near_duplicates(spark, docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One row of each component, columns unchanged: the one with the smallest id, or one
+    without an id if the component has no other.  Different texts under one id are documents
+    of their own."""
+    rows = with_row_ids(Workspace(spark, "near-dedup"), docs)
+    kept = near_duplicates(spark, rows.select(F.col("_row").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

@@ -40,3 +40,15 @@ class Workspace:
         path = f"{self.folder}/{self.count}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+
+def with_row_ids(work: Workspace, docs: DataFrame) -> DataFrame:
+    """One row for each distinct pair of doc_id and text, with a unique number ``_row`` that
+    rises with the id.  Rows without an id come last.  Ids that are unique serve as they are,
+    so that texts are moved only if some are not."""
+    unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("doc_id IS NULL OR rows > 1")
+    if unclear.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    marked = docs.withColumn("_mark", F.coalesce(F.sha2("text", 256), F.lit("")))
+    single = work.store(marked.dropDuplicates(["doc_id", "_mark"]))
+    return work.store(single.orderBy(F.asc_nulls_last("doc_id"), "_mark").withColumn("_row", F.monotonically_increasing_id()).drop("_mark"))

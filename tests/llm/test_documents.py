@@ -12,7 +12,7 @@ from statewright.llm.components import components
 from statewright.llm.decontamination import contamination, cut_passages, drop_contaminated
 from statewright.llm.exact_dedup import drop_duplicates, duplicate_groups
 from statewright.llm.mixing import mixing_rates, with_rates
-from statewright.llm.near_dedup import near_duplicates, shingles
+from statewright.llm.near_dedup import drop_near_duplicates, near_duplicates, shingles
 from statewright.llm.quality import fit_quality
 from statewright.llm.tables import Workspace
 from statewright.llm.toxicity import drop_toxic, fit_toxicity
@@ -33,10 +33,21 @@ def test_exact_duplicates(spark, route):
     groups = {0: [0, 1], 2: [2], 3: [3, 4, 11], 5: [5], 6: [6, 8], 7: [7], 9: [9], 10: [10]}
     assert {i: (r.keep_id, r.group_size, r.kept) for i, r in rows.items()} == {i: (k, len(g), i == k) for k, g in groups.items() for i in g}
     assert rows[4].text_sha256 == hashlib.sha256(b"a b").hexdigest()
-    assert drop_duplicates(spark, docs.where("doc_id != 3")).count() == 8
+    assert sorted(r.doc_id for r in drop_duplicates(spark, docs).collect()) == sorted(groups)
     assert duplicate_groups(spark, docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("drop", [drop_duplicates, drop_near_duplicates])
+def test_one_row_stays_of_each_text_whatever_its_id(spark, drop):
+    a, b, c, d = (" ".join(words(seed, 30)) for seed in range(4))
+    rows = [(1, a), (1, a), (2, b), (2, a), (3, c), (3, b), (4, a), (None, c), (None, d), (None, d)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("name", F.lit("x"))
+    kept = drop(spark, docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 9, r.text) for r in kept.collect()) == [(1, a), (2, b), (3, c), (9, d)]
+    assert drop(spark, docs.where("doc_id = 4")).count() == 1
+
+
 def test_contamination(spark):
     item = " ".join(words(1, 14))
     bench = spark.createDataFrame([(1, item), (2, "Short item"), (3, None), (4, "")], "item_id long, text string")
