@@ -5,15 +5,16 @@ learnt from the labelled table gives each document a probability for every domai
 document then gets a rate: how often it should be read.  The rates are never negative, stay
 as near to one as they can, and make the expected tokens of every domain match its target.
 
-They solve a least-squares problem by projected gradient steps.  A step needs only the
-domains' expected totals, which the tasks add up over all documents; a document's rate
-follows from its own probabilities and the totals of the steps so far.
+A document's rate follows from its own probabilities and one number for each domain, its
+pull.  The pulls are found by Newton steps, which need only totals by domain that the tasks
+add up over all documents.  Steps go on until the targets are met; if they cannot be, the
+remaining error is logged.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ from pyspark.sql.types import ArrayType, DoubleType
 from statewright.llm.shapes import surface, token_codes, word_slots
 from statewright.llm.tables import Workspace
 
+logger = logging.getLogger(__name__)
+
 #: Most labelled documents that the domain classifier is fitted on.
 SAMPLE_ROWS = 8_000
 
@@ -65,43 +68,67 @@ def _domain_posteriors(work: Workspace, docs: DataFrame, labelled: DataFrame, do
     return docs.select("doc_id", F.xxhash64("text").alias("mark"), classified("text").alias("c")).select("doc_id", "mark", "c.*")
 
 
-@dataclass
-class _Descent:
-    """Accelerated projected gradient steps that any task can repeat for its own rows."""
-
-    step: float
-    keep: float  # pull towards a rate of one
-    errors: list[np.ndarray]
-
-    def rates(self, posterior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rates after all steps so far, and the point where the next step starts."""
-        rate = last = ahead = np.ones(len(posterior))
-        for k, error in enumerate(self.errors, start=1):
-            last, rate = rate, np.maximum(0, ahead - self.step * (posterior @ error + self.keep * (ahead - 1)))
-            ahead = rate + (k - 1) / (k + 2) * (rate - last)
-        return rate, ahead
+def _rates(posterior: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    return np.maximum(0, 1 + posterior @ pull)
 
 
-def _sums(rows: DataFrame, domains: int, descent: _Descent | None) -> np.ndarray:
-    """Expected tokens by domain at the descent's next point; without a descent, the matrix
-    of tokens shared by each two domains."""
+def _sums(rows: DataFrame, pull: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """At the rates that follow from ``pull``: expected tokens by domain, tokens shared by each
+    two domains in the documents that are read, and half the tokens times squared rates."""
+    k = len(pull)
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(domains * domains if descent is None else domains)
+        total = np.zeros(k + k * k + 1)
         for batch in batches:
             if len(batch):
                 p, n = np.array(batch["posterior"].to_list()), batch["n_tokens"].to_numpy(np.float64)
-                total += ((p * n[:, None]).T @ p).ravel() if descent is None else (n * descent.rates(p)[1]) @ p
+                rate = _rates(p, pull)
+                total += np.concatenate([(n * rate) @ p, ((p * (n * (rate > 0))[:, None]).T @ p).ravel(), [n @ rate**2 / 2]])
         yield pd.DataFrame({"at": range(len(total)), "total": total})
 
     parts = rows.select("n_tokens", "posterior").mapInPandas(add, "at long, total double")
     sums = {r["at"]: r["total"] for r in parts.groupBy("at").agg(F.sum("total").alias("total")).collect()}
-    return np.array([sums.get(k, 0.0) for k in range(domains * domains if descent is None else domains)])
+    total = np.array([sums.get(i, 0.0) for i in range(k + k * k + 1)])
+    return total[:k], total[k:-1].reshape(k, k), total[-1]
+
+
+def _balance(rows: DataFrame, wanted: np.ndarray, tolerance: float) -> np.ndarray:
+    """The pull of each domain with which the token shares match ``wanted``.
+
+    Newton steps minimise a convex function whose slope is the error of the shares plus a
+    small weight times the pull.  The weight keeps the rates finite where a target cannot be
+    reached; it is lowered until the error is within the tolerance or stops falling."""
+    pull, left = np.zeros(len(wanted)), np.inf
+    sums = _sums(rows, pull)
+    tokens = sums[0].sum()
+    if not tokens:
+        return pull
+    weight = max(1e-12, min(1e-4, 0.01 * sums[1].diagonal().min() / tokens))
+    value = lambda pull, sums: sums[2] / tokens - wanted @ pull + weight / 2 * pull @ pull
+    while True:
+        error = sums[0] / tokens - wanted
+        slope = error + weight * pull
+        if np.abs(error).max() < tolerance:
+            return pull
+        if np.abs(slope).max() < tolerance / 100:  # the best for this weight
+            if np.abs(error).max() > left / 2:
+                logger.warning("token shares stay up to %.4f away from their targets", np.abs(error).max())
+                return pull
+            left, weight = np.abs(error).max(), weight / 10
+            continue
+        step = -np.linalg.solve(sums[1] / tokens + weight * np.eye(len(pull)), slope)
+        now = value(pull, sums)
+        while True:
+            sums = _sums(rows, pull + step)
+            if value(pull + step, sums) <= now + 1e-4 * slope @ step or np.abs(step).max() <= 1e-9 * np.abs(pull).max():
+                break
+            step = step / 2
+        pull = pull + step
 
 
 def mixing_rates(
     spark: SparkSession, docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
-    sample_rows: int = SAMPLE_ROWS, steps: int = 40, tolerance: float = 1e-3, keep: float = 1e-4,
+    sample_rows: int = SAMPLE_ROWS, tolerance: float = 1e-3,
 ) -> DataFrame:
     """One row per distinct document (id and text): doc_id, mark (hash of the text),
     n_tokens, posterior (by domain, in alphabetical order) and rate.
@@ -119,19 +146,12 @@ def mixing_rates(
         size = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"\s+"), lambda w: w != ""))
         return docs.select("doc_id", F.xxhash64("text").alias("mark"), size.cast("long").alias("n_tokens"), F.array(*[F.lit(1.0) for _ in domains]).cast("array<double>").alias("posterior"), F.lit(1.0).alias("rate")).distinct()
     rows = work.store(_domain_posteriors(work, docs, labelled, domains, sample_rows))
-    shared = _sums(rows, len(domains), None).reshape(len(domains), -1)
-    tokens = max(shared.sum(), 1.0)
     wanted = np.array([targets[d] for d in domains]) / sum(targets[d] for d in domains)
-    descent = _Descent(1 / (np.linalg.eigvalsh(shared / tokens)[-1] + keep + 1e-9), keep, [])
-    for _ in range(steps):
-        error = _sums(rows, len(domains), descent) / tokens - wanted
-        if np.abs(error).max() < tolerance:
-            break
-        descent.errors.append(error)
+    pull = _balance(rows, wanted, tolerance)
 
     @F.pandas_udf(DoubleType())
     def rate(posterior: pd.Series) -> pd.Series:
-        return pd.Series(descent.rates(np.array(posterior.to_list()).reshape(len(posterior), -1))[0])
+        return pd.Series(_rates(np.array(posterior.to_list()).reshape(len(posterior), len(pull)), pull))
 
     return rows.dropDuplicates(["doc_id", "mark"]).withColumn("rate", rate("posterior"))
 

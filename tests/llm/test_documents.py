@@ -142,3 +142,20 @@ def test_mixing_reaches_its_targets(spark):
     assert tokens / rows.n_tokens.sum() == pytest.approx([0.5, 0.5], abs=0.01)
     plain = with_rates(spark, docs, labelled.limit(0), {"a": 1.0})
     assert plain.columns == ["doc_id", "text", "rate"] and {r.rate for r in plain.collect()} == {1.0}
+
+
+def test_mixing_raises_a_rare_domain(spark):
+    texts = [(i, " ".join(f"{'ab'[i % 300 == 0]}{w}" for w in words(i, 50, 40))) for i in range(1500)]
+    docs = spark.createDataFrame(texts, DOCS)
+    labelled = docs.select("doc_id", F.substring("text", 1, 1).alias("domain"))
+    rows = mixing_rates(spark, docs, labelled, {"a": 0.88, "b": 0.12}).toPandas()
+    tokens = (rows.n_tokens * rows.rate).to_numpy() @ np.array(rows.posterior.tolist())
+    assert tokens / rows.n_tokens.sum() == pytest.approx([0.88, 0.12], abs=0.001)
+
+
+def test_mixing_reports_targets_out_of_reach(spark, caplog):
+    docs = spark.createDataFrame([(i, "the same text") for i in range(20)], DOCS)
+    labelled = docs.select("doc_id", F.when(F.col("doc_id") % 2 == 0, "a").otherwise("b").alias("domain"))
+    rates = [r.rate for r in mixing_rates(spark, docs, labelled, {"a": 0.9, "b": 0.1}).collect()]
+    assert rates == pytest.approx([1] * 20, abs=0.01)
+    assert "0.4000 away" in caplog.text
