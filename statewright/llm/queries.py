@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statewright.llm.decontamination import contamination
 from statewright.llm.exact_dedup import duplicate_groups
 from statewright.llm.host_reputation import Rule, judge_urls
+from statewright.llm.importance import resample
 from statewright.llm.language_model import score_texts
 from statewright.llm.main_text import extract_main_text
+from statewright.llm.manifest import fold as fold_path
+from statewright.llm.manifest import path_digest, prove, record_digest
 from statewright.llm.mixing import mixing_rates
 from statewright.llm.near_dedup import near_duplicates
+from statewright.llm.packing import pack, token_pieces
 from statewright.llm.quality import fit_quality
 from statewright.llm.tables import fold, read_table
 from statewright.llm.token_counts import token_count
@@ -105,3 +109,34 @@ def mixture(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     rates = mixing_rates(spark, docs, labelled_domains(docs, read_table(spark, folder, "labels")), MIXTURE)
     return rates.select("doc_id", "n_tokens", "posterior", "rate")
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark's texts."""
+    drawn = resample(spark, read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), percent=10)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The proof of every document in the corpus's hash tree, and whether the document passes it.
+
+    To show that a changed row is noticed, a seventh of the rows are checked with one character
+    more than they have."""
+    def digest(n_chars: Column) -> Column:
+        return record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    changed = F.when(fold(F.col("doc_id"), 7) == 0, digest(F.col("n_chars") + 1))
+    records = read_table(spark, folder, "documents").select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), changed.alias("changed"))
+    proofs = prove(spark, records, "lang", ["doc_id"], "leaf", ["doc_id", "changed"])
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"),
+        fold_path(F.coalesce("changed", "leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document, or piece of a long one, stands in sequences of 2048 tokens."""
+    cut = read_table(spark, folder, "documents").select("doc_id", F.posexplode(token_pieces(spark, F.col("text"), CONTEXT_TOKENS)).alias("piece", "cut"))
+    return pack(spark, cut.select("doc_id", "piece", "cut.*"), order=("doc_id", "piece")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )

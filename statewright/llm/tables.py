@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statewright.session import new_workspace
@@ -52,3 +52,20 @@ def with_row_ids(work: Workspace, docs: DataFrame) -> DataFrame:
     marked = docs.withColumn("_mark", F.coalesce(F.sha2("text", 256), F.lit("")))
     single = work.store(marked.dropDuplicates(["doc_id", "_mark"]))
     return work.store(single.orderBy(F.asc_nulls_last("doc_id"), "_mark").withColumn("_row", F.monotonically_increasing_id()).drop("_mark"))
+
+
+def ranked(work: Workspace, rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """``rows`` with ``rank``, each row's place in its group from 0 on, and ``of``, the group's size.
+
+    The rows are sorted over all partitions, so a group may be of any size.  Every stretch of
+    a group within a partition then needs only the number of the group's rows before it.
+    ``rows`` is read twice, for the sort's bounds and for the sort.  The group must not be NULL.
+    """
+    part = F.shiftright("_at", 33).alias("_part")
+    placed = work.store(rows.orderBy(group, *order).withColumn("_at", F.monotonically_increasing_id())).withColumn("_part", part)
+    stretches = placed.groupBy(group, "_part").agg(F.min("_at").alias("_from"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stretches.select(
+        group, "_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_from")).alias("_shift"), F.sum("_n").over(Window.partitionBy(group)).alias("of")
+    )
+    return placed.join(starts, [group, "_part"]).withColumn("rank", F.col("_at") + F.col("_shift")).drop("_at", "_part", "_shift")
