@@ -83,9 +83,7 @@ def lookback_start(start: TimeLike | None, now: TimeLike, days: int = 1) -> dt.d
 
 def elapsed_ms(start: Column, end: Column) -> Column:
     """Whole milliseconds from ``start`` to ``end``, both truncated to milliseconds first."""
-    return F.timestamp_diff(
-        "MILLISECOND", F.date_trunc("millisecond", start), F.date_trunc("millisecond", end)
-    )
+    return F.floor(epoch_micros(end) / 1000) - F.floor(epoch_micros(start) / 1000)
 
 
 def count_label(text: str, n: Column) -> Column:
@@ -95,12 +93,15 @@ def count_label(text: str, n: Column) -> Column:
 
 def time_of_day_label(column: Column) -> Column:
     """Time of day as ``HH:mm:ss:SSS``."""
-    return F.date_format(column, "HH:mm:ss:SSS")
-
-
-_EPOCH = "1970-01-01 00:00:00"
+    micros = F.pmod(epoch_micros(column), F.lit(86_400_000_000))
+    parts = [(3_600_000_000, 24, 2), (60_000_000, 60, 2), (1_000_000, 60, 2), (1_000, 1000, 3)]
+    return F.concat_ws(":", *[F.lpad((F.floor(micros / unit) % n).cast("string"), width, "0") for unit, n, width in parts])
 
 
 def epoch_micros(column: Column) -> Column:
-    """Microseconds since 1970-01-01 of a ``timestamp_ntz``, without any time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), column)
+    """Microseconds since 1970-01-01 of a ``timestamp_ntz``, without any time zone.
+
+    Built from the fields, because Spark's difference functions first move a zoneless time
+    into the session's zone."""
+    seconds = F.unix_date(column.cast("date")).cast("long") * 86_400 + F.hour(column) * 3_600 + F.minute(column) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), column) * 1_000_000).cast("long")

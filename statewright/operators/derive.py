@@ -34,7 +34,8 @@ from statewright.spec import WIDGETS, EventLogSpec
 
 Ties = Literal["max_trip", "all"]
 
-_ARR, _XARR, _DEP, _XDEP = "_latest_arrival", "_latest_arrival_cancel", "_latest_departure", "_latest_departure_cancel"
+# Columns of a trip's summary: the latest time of each event type.
+MAXIMA = ("last_arrival", "last_arrival_cancel", "last_departure", "last_departure_cancel")
 
 
 def _latest(code: int, spec: EventLogSpec) -> Column:
@@ -46,25 +47,34 @@ def _live(value: str, cancel: str) -> Column:
     return F.when(F.col(cancel).isNull() | (F.col(value) >= F.col(cancel)), F.col(value))
 
 
+def trip_maxima(log: DataFrame, spec: EventLogSpec = WIDGETS) -> DataFrame:
+    """One row per (widget, trip) with a valid event: the latest time of each event type.
+
+    Maxima over parts of a log combine by ``max`` to those of the whole, in any order and
+    however often a part is counted, so they can be stored and kept up to date."""
+    latest = [_latest(code, spec).alias(name) for code, name in zip(spec.type_codes, MAXIMA)]
+    return valid_events(log, spec).groupBy(spec.entity, spec.trip).agg(*latest)
+
+
 def trip_state(log: DataFrame, spec: EventLogSpec = WIDGETS) -> DataFrame:
-    """One row per (widget, trip) with a valid event.
+    """:func:`trip_state_from_maxima` of a log."""
+    return trip_state_from_maxima(trip_maxima(log, spec), spec)
+
+
+def trip_state_from_maxima(maxima: DataFrame, spec: EventLogSpec = WIDGETS, *more: str) -> DataFrame:
+    """One row per (widget, trip) with a valid event, with the columns named in ``more`` as well.
 
     Columns: entity, trip, arrival (latest live arrival or NULL), departure (latest live
     departure or NULL, in any order against the arrival) and last event of any type.
     """
-    grouped = valid_events(log, spec).groupBy(spec.entity, spec.trip).agg(
-        _latest(spec.arrive, spec).alias(_ARR),
-        _latest(spec.cancel_arrive, spec).alias(_XARR),
-        _latest(spec.leave, spec).alias(_DEP),
-        _latest(spec.cancel_leave, spec).alias(_XDEP),
-        F.max(spec.event_time).alias(spec.last_event),
-    )
-    return grouped.select(
+    arrival, arrival_cancel, departure, departure_cancel = MAXIMA
+    return maxima.select(
         spec.entity,
         spec.trip,
-        _live(_ARR, _XARR).alias(spec.arrival),
-        _live(_DEP, _XDEP).alias(spec.departure),
-        spec.last_event,
+        _live(arrival, arrival_cancel).alias(spec.arrival),
+        _live(departure, departure_cancel).alias(spec.departure),
+        F.greatest(*MAXIMA).alias(spec.last_event),
+        *more,
     )
 
 

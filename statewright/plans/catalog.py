@@ -28,6 +28,7 @@ JOBS: dict[str, Job] = {
     "delete_markers": derivation.delete_markers,
     "departures_before_arrival": derivation.departures_before_arrival,
     "widget_history": derivation.widget_history,
+    "widget_state_history": derivation.widget_state_history,
     "events_of_type": derivation.events_of_type,
     "events_since": derivation.events_since,
     "single_event_trips": derivation.single_event_trips,
@@ -54,6 +55,7 @@ JOBS: dict[str, Job] = {
     "arrivals_between": occupancy.arrivals_between,
     "departures_between": occupancy.departures_between,
     "daily_onsite_counts": occupancy.daily_onsite_counts,
+    "peak_onsite_by_day": occupancy.peak_onsite_by_day,
     "onsite_intervals": occupancy.onsite_intervals,
     "onsite_during": occupancy.onsite_during,
     # Loading and layout.

@@ -13,6 +13,7 @@ from statewright.functions.predicates import after, valid_events
 from statewright.functions.timestamps import TimeLike, epoch_micros, ntz
 from statewright.operators import derive
 from statewright.operators.control import bookmark_value
+from statewright.operators.timeline import state_over_time
 from statewright.plans.common import tables
 from statewright.spec import WIDGETS as S
 
@@ -104,6 +105,13 @@ def departures_before_arrival(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def widget_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each widget's state as the log grew: what a report at any past time was
+    based on.  A version holds from ``valid_from`` until before ``valid_to``."""
+    history = state_over_time(tables(spark, tables_dir).events, S.recorded)
+    return history.select(S.entity, F.col("moment").alias("valid_from"), F.col("until").alias("valid_to"), *S.state_values)
+
+
 def widget_history(spark: SparkSession, tables_dir: str, widget_id: int = 1000777) -> DataFrame:
     """One widget's valid events, each arrival and departure marked live or cancelled.
 

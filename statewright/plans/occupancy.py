@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statewright.functions.predicates import in_range, valid_events
-from statewright.functions.timestamps import TimeLike, ntz
+from statewright.functions.timestamps import TimeLike, epoch_micros, ntz
 from statewright.operators import derive
+from statewright.operators.timeline import state_over_time
 from statewright.plans.common import tables
 from statewright.session import new_workspace
 from statewright.spec import WIDGETS as S
@@ -229,3 +230,35 @@ def daily_onsite_counts_of(log: DataFrame) -> DataFrame:
 def daily_onsite_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of widgets on site at the end of each day, as the log now describes it."""
     return daily_onsite_counts_of(tables(spark, tables_dir).events)
+
+
+HOUR_MICROS = 3600 * 1_000_000
+
+
+def peak_onsite_of(log: DataFrame) -> DataFrame:
+    """Per day from the first to the last valid event: the most widgets on site at one moment,
+    midnight at its start included, and the first moment with that many.
+
+    Arrivals on site and departures from it add up to the count.  They are summed within each
+    hour and over whole hours apart, so that no task sees more than an hour's moments."""
+    spans = state_over_time(log, S.event_time).where(is_onsite())
+    moves = spans.select(F.explode(F.array(
+        F.struct(F.col("moment").alias("at"), F.lit(1).alias("n")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("n"))
+    )).alias("move")).select("move.*").where(F.col("at").isNotNull())
+    first_and_last = valid_events(log).agg(F.min(S.event_time).cast("date").alias("first"), F.max(S.event_time).cast("date").alias("last"))
+    days = first_and_last.where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("day"))
+    midnights = days.select(F.col("day").cast("timestamp_ntz").alias("at"), F.lit(0).alias("n"))
+    changes = moves.unionByName(midnights).groupBy("at").agg(F.sum("n").alias("n")).withColumn("hour", F.floor(epoch_micros(F.col("at")) / HOUR_MICROS))
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = changes.groupBy("hour").agg(F.sum("n").alias("n")).select("hour", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    counts = changes.withColumn("onsite", F.sum("n").over(within)).join(hours, "hour").withColumn("onsite", F.col("onsite") + F.col("before"))
+    best = F.min(F.struct((-F.col("onsite")).alias("minus"), F.col("at").alias("at")))
+    return counts.groupBy(F.col("at").cast("date").alias("onsite_day")).agg(best.alias("best")).select(
+        "onsite_day", (-F.col("best.minus")).alias("peak"), F.col("best.at").alias("peak_at")
+    )
+
+
+def peak_onsite_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most widgets on site at any one moment of each day, and when, to plan for space."""
+    return peak_onsite_of(tables(spark, tables_dir).events)

@@ -11,19 +11,24 @@ A picked widget is always recomputed from its whole history: one cancellation ca
 expose a trip of any age.  A narrow refresh of the store's own log reads only the
 widget buckets of the picked keys (see ``BucketedLog``); the picked keys are then
 semi-joined into those rows before aggregating, and adaptive execution broadcasts
-them when they turn out small at run time.
+them when they turn out small at run time.  Of the stored state, only the picked widgets'
+buckets are read and written.
+
+The whole history need not be the log: ``fold_and_refresh`` keeps a summary of every trip,
+folds a delivered batch into it, and derives the batch's widgets from the summary alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from statewright.functions.predicates import valid_events
+from statewright.functions.predicates import any_differs, valid_events
 from statewright.functions.timestamps import TimeLike, bookmark_text, ntz, to_datetime
 from statewright.operators import derive, merge
 from statewright.operators.control import INITIAL_LOAD, LAST_LOAD, bookmark_value, with_value
@@ -55,8 +60,22 @@ def _write_merge(store: WidgetStore, rows: DataFrame, token: str | None = None)
     observation = Observation("merge_actions")
     version = store.state.write(rows.observe(observation, *merge.count_columns()), token=token)
     counts = {k: int(v) for k, v in observation.get.items()}
-    outcome = MergeOutcome(store.state.labelled(version), counts, version)
-    logger.info("merge affected %d rows: %s", outcome.affected, counts)
+    return _reported(MergeOutcome(store.state.labelled(), counts, version))
+
+
+def _write_buckets(store: WidgetStore, rows: DataFrame, buckets: list[int] | None, token: str | None = None) -> MergeOutcome:
+    """Like ``_write_merge`` for labelled rows that make up the given buckets of the state (None:
+    all).  The other buckets' files stay as they are, and their rows count as kept."""
+    merge_id = uuid.uuid4().hex
+    version = store.state.replace(rows.withColumn("merge_id", F.lit(merge_id)), token=token)
+    # A bucket that held nothing but deleted rows, and still does, has those of an earlier merge.
+    own = store.state.rows(buckets).where(F.col("merge_id") == merge_id).drop("merge_id")
+    merged = own if buckets is None else own.unionByName(merge.all_keep(store.state.read(buckets, others=True)))
+    return _reported(MergeOutcome(merged, merged.agg(*merge.count_columns()).first().asDict(), version))
+
+
+def _reported(outcome: MergeOutcome) -> MergeOutcome:
+    logger.info("merge affected %d rows: %s", outcome.affected, outcome.counts)
     return outcome
 
 
@@ -91,17 +110,6 @@ def split_target(target: DataFrame, picked: DataFrame | Column) -> tuple[DataFra
     return flagged.where(chosen).drop("_picked"), flagged.where(~chosen).drop("_picked")
 
 
-def picked_changes(
-    target: DataFrame, log: DataFrame, picked: DataFrame | Column, changed_only: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """Merge rows of the picked widgets, and the unpicked stored rows (all kept).
-
-    Only picked widgets go through the outer join with their derived state."""
-    chosen, rest = split_target(target, picked)
-    source = derive.widget_state(picked_log(log, picked))
-    return merge.classify(chosen, source, changed_only), rest
-
-
 def classify_picked(
     target: DataFrame, log: DataFrame, picked: DataFrame | Column | None = None, changed_only: bool = True
 ) -> DataFrame:
@@ -109,8 +117,14 @@ def classify_picked(
     unpicked stored rows are labelled ``keep``."""
     if picked is None:
         return merge.classify(target, derive.widget_state(log), changed_only)
-    changes, rest = picked_changes(target, log, picked, changed_only)
-    return changes.unionByName(merge.all_keep(rest))
+    return apply_derived(target, derive.widget_state(picked_log(log, picked)), picked, changed_only)
+
+
+def apply_derived(target: DataFrame, source: DataFrame, picked: DataFrame | Column, changed_only: bool = True) -> DataFrame:
+    """Merge rows for the picked widgets' derived state ``source`` against ``target``; unpicked
+    stored rows are labelled ``keep`` and take no part in the outer join."""
+    chosen, rest = split_target(target, picked)
+    return merge.classify(chosen, source, changed_only).unionByName(merge.all_keep(rest))
 
 
 def merge_picked(
@@ -121,25 +135,28 @@ def merge_picked(
     token: str | None = None,
 ) -> MergeOutcome:
     """Recompute the picked widgets from their whole history and merge them into the
-    stored state, writing a new snapshot (tagged with ``token`` when given).  Without
-    an explicit ``log``, a key table reads only its widgets' buckets of the store's log."""
+    stored state (tagged with ``token`` when given).  A key table replaces only its widgets'
+    buckets of the state and, without an explicit ``log``, reads only those of the store's log."""
     if log is not None:
         events = log
     elif isinstance(picked, DataFrame):
         events = store.log.covering(picked)
     else:
         events = store.log.read()
-    rows = classify_picked(store.state.read(), events, picked, changed_only)
-    return _write_merge(store, rows, token)
+    if not isinstance(picked, DataFrame):
+        return _write_merge(store, classify_picked(store.state.read(), events, picked, changed_only), token)
+    buckets = store.state.touched(picked)
+    return _write_buckets(store, classify_picked(store.state.read(buckets), events, picked, changed_only), buckets, token)
 
 
 def merge_widget(store: WidgetStore, widget_id: int) -> MergeOutcome:
     """Refresh one widget from its whole history.  The key is a plain predicate, so it
-    reaches the Parquet scan, and of the store's own log only that widget's bucket is
-    read."""
+    reaches the Parquet scan, and of the store's own log and state only that widget's bucket
+    is read and, of the state, rewritten."""
     key = F.col(S.entity) == F.lit(widget_id)
     one = store.spark.createDataFrame([(widget_id,)], f"{S.entity} long")
-    return merge_picked(store, key, log=store.log.covering(one).where(key))
+    buckets = store.state.touched(one)
+    return _write_buckets(store, classify_picked(store.state.read(buckets), store.log.covering(one), key), buckets)
 
 
 def refresh_full(store: WidgetStore, log: DataFrame | None = None) -> tuple[DataFrame, int]:
@@ -172,12 +189,25 @@ def merge_since(
     picked the stored state is left as it is."""
     if since is None:
         return _nothing_picked(store)
-    keys = widgets_after(store.log.read() if log is None else log, since)
+    keys = written_keys(store, widgets_after(store.log.read() if log is None else log, since))
     if keys.isEmpty():
         return _nothing_picked(store)
     return merge_picked(store, keys, log=log)
 
 
+def written_keys(store: WidgetStore, keys: DataFrame) -> DataFrame:
+    """``keys`` written once.  A refresh uses them several times, and Spark can split a busy
+    widget's rows in a join only if the other side is not an aggregate of its own."""
+    return _written(store, keys)
+
+
+def _written(store: WidgetStore, df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder of the store and read back."""
+    path = f"{store.root}/_steps/{uuid.uuid4().hex[:16]}"
+    df.write.parquet(path)
+    return store.spark.read.schema(df.schema).parquet(path)
+
+
 def merge_since_by_day(store: WidgetStore, since: TimeLike, log: DataFrame) -> tuple[MergeOutcome, int, int]:
     """``merge_since`` over a log partitioned by ``event_day``.
 
@@ -187,7 +217,7 @@ def merge_since_by_day(store: WidgetStore, since: TimeLike, log: DataFrame) -> t
     day = F.col("event_day")
     recent = day >= F.lit(to_datetime(since).date())
     days = log.select(day).distinct().agg(F.count_if(recent), F.count(day)).first()
-    keys = widgets_after(log.where(recent), since)
+    keys = written_keys(store, widgets_after(log.where(recent), since))
     if keys.isEmpty():
         return _nothing_picked(store), days[0], days[0]
     return merge_picked(store, keys, log=log), days[0], days[1]
@@ -214,6 +244,38 @@ def load_and_refresh(
     return rows.withColumn("new_events", F.coalesce("new_events", F.lit(0))), outcome
 
 
+def fold_trips(store: WidgetStore, maxima: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Combine the latest times per trip in ``maxima`` with the store's trip summary, replacing
+    only the buckets of their widgets.  Folding the same times again changes nothing.
+
+    Returns the whole summary with ``changed``, true for trips that now have another time,
+    and the widgets of ``maxima``, once for each of their trips."""
+    fresh = _written(store, maxima)
+    buckets = store.trips.touched(fresh)
+    stored = store.trips.rows(buckets).drop("changed").withColumn("_stored", F.lit(True))
+    both = stored.unionByName(fresh.withColumn("_stored", F.lit(False)))
+    now = [F.max(c).alias(c) for c in derive.MAXIMA]
+    before = [F.max(F.when(F.col("_stored"), F.col(c))).alias(f"_{c}") for c in derive.MAXIMA]
+    changed = any_differs([(F.col(c), F.col(f"_{c}")) for c in derive.MAXIMA])
+    store.trips.replace(both.groupBy(S.entity, S.trip).agg(*now, *before).withColumn("changed", changed))
+    others = store.trips.rows(buckets, others=True).withColumn("changed", F.lit(False))
+    return store.trips.rows(buckets).unionByName(others), fresh.select(S.entity)
+
+
+def fold_and_refresh(store: WidgetStore, maxima: DataFrame) -> tuple[DataFrame, MergeOutcome]:
+    """Fold a batch's latest times per trip into the trip summary, then derive the batch's
+    widgets from the summary alone and merge them into the state.
+
+    No log is read, so the cost follows the batch and its buckets of the two tables.  Old,
+    late and repeated events need no special care.  After a stop at any point the same batch
+    can be applied again.  Returns the summary as ``fold_trips`` does, and the outcome."""
+    summary, picked = fold_trips(store, maxima)
+    trips = store.trips.rows(store.trips.touched(picked)).join(picked, S.entity, "left_semi")
+    source = derive.widget_state_from_trips(derive.trip_state_from_maxima(trips))
+    buckets = store.state.touched(picked)
+    return summary, _write_buckets(store, apply_derived(store.state.read(buckets), source, picked), buckets)
+
+
 def advance_bookmark(store: WidgetStore, now: TimeLike, key: str = LAST_LOAD) -> None:
     """Store ``now`` as the next bookmark; called only after the state write."""
     store.params.write(with_value(store.params.read(), key, bookmark_text(now)))

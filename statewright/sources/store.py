@@ -12,7 +12,8 @@ opened, which costs no write at all.
 
 The stored state keeps, in each snapshot, the merge action that produced each row,
 deleted rows included.  The merge result is thus read back from the one write that
-stores it, and readers of the state simply skip the deleted rows.
+stores it, and readers of the state simply skip the deleted rows.  A merge of picked widgets
+replaces only their hash buckets (``BucketedTable``).
 
 The log the store keeps is partitioned by a hash bucket of the widget (``BucketedLog``),
 so refreshing a few widgets reads the folders of their buckets, not the whole log.
@@ -26,17 +27,17 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statewright.functions.buckets import BUCKET, bucket_of
-from statewright.sources.tables import EVENT_SCHEMA, PARAMS_SCHEMA, QUEUE_SCHEMA, STATE_SCHEMA
+from statewright.sources.tables import EVENT_SCHEMA, PARAMS_SCHEMA, QUEUE_SCHEMA, STATE_SCHEMA, TRIP_SCHEMA
 from statewright.spec import WIDGETS, EventLogSpec
 
 # Buckets of a store's log.  A refresh of k widgets reads about min(k, 64)/64 of the
 # appended log; more buckets prune finer but write more, smaller files per append.
-DEFAULT_LOG_BUCKETS = 64
+DEFAULT_LOG_BUCKETS = 16
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -266,34 +267,90 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 
-LABELLED_STATE_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("action", T.StringType(), True)])
+class BucketedTable(SnapshotTable):
+    """A table of one or more rows per widget whose buckets can be replaced one by one.
 
+    ``replace`` writes a Parquet table partitioned by the widget's hash bucket, and from then
+    on overwrites only the partitions that it gets rows for, by Spark's dynamic partition
+    overwrite; the files of all others stay.  A partition changes at once, after the whole
+    job has succeeded.  A DataFrame read before a ``replace`` must be used before it."""
 
-class StateTable(SnapshotTable):
-    """The stored state, each row labelled with the merge action that produced it."""
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, base: str | None = None, buckets: int = DEFAULT_LOG_BUCKETS):
+        super().__init__(spark, root, schema, base)
+        self.buckets = buckets
 
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
-        super().__init__(spark, root, LABELLED_STATE_SCHEMA, base)
+    def _bucket(self) -> Column:
+        return F.coalesce(bucket_of(F.col(WIDGETS.entity), self.buckets), F.lit(-1))
+
+    def laid_out(self) -> bool:
+        """True if the newest snapshot is partitioned by bucket."""
+        return any(path.startswith(f"{self.root}/buckets-") for path in self.locations())
+
+    def touched(self, keys: DataFrame) -> list[int] | None:
+        """The buckets of the widgets in ``keys``, at most ``buckets``; None, meaning every
+        bucket, while the table is not laid out."""
+        if not self.laid_out():
+            return None
+        return sorted(r[0] for r in keys.select(self._bucket()).distinct().collect())
+
+    def rows(self, buckets: list[int] | None = None, others: bool = False) -> DataFrame:
+        """The rows of the given buckets, or of all ``others``; None stands for every bucket."""
+        if not self.laid_out():
+            everything = SnapshotTable.read(self)
+            return everything.where(F.lit(False)) if others else everything
+        stored = T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType(), True)])
+        table = self.spark.read.schema(stored).parquet(*self.locations())
+        if buckets is not None:
+            chosen = F.col(BUCKET).isin(buckets)
+            table = table.where(~chosen if others else chosen)
+        elif others:
+            table = table.where(F.lit(False))
+        return table.select(*self.schema.fieldNames())
+
+    def replace(self, df: DataFrame, token: str | None = None) -> int:
+        """Replace every bucket that ``df`` has rows of; ``df`` holds all rows of those buckets,
+        and of every bucket while the table is not laid out."""
+        location = self.locations()[-1] if self.laid_out() else f"{self.root}/buckets-{uuid.uuid4().hex[:16]}"
+        data = df.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket())
+        # Rebalancing gathers small buckets in few tasks and splits large ones.
+        writer = data.hint("rebalance", BUCKET).write.partitionBy(BUCKET).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(location)
+        return self._commit("snapshot", location, token)
+
+
+LABELLED_STATE_SCHEMA = T.StructType(
+    STATE_SCHEMA.fields + [T.StructField("action", T.StringType(), True), T.StructField("merge_id", T.StringType(), True)]
+)
 
-    def labelled(self, version: int | None = None) -> DataFrame:
-        """Every row of a snapshot with its ``action``, deleted rows included (NULL for
-        rows loaded from elsewhere)."""
-        return super().read(version)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The state itself: rows not deleted, without the action."""
+class StateTable(BucketedTable):
+    """The stored state, each row labelled with the merge action that produced it and, where
+    single buckets were replaced, with the merge."""
+
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None, buckets: int = DEFAULT_LOG_BUCKETS):
+        super().__init__(spark, root, LABELLED_STATE_SCHEMA, base, buckets)
+
+    def labelled(self) -> DataFrame:
+        """Every row with its ``action``, deleted rows included (NULL for rows loaded from
+        elsewhere)."""
+        return self.rows().drop("merge_id")
+
+    def read(self, buckets: list[int] | None = None, others: bool = False) -> DataFrame:
+        """The state itself, of the given or all other buckets: rows not deleted, without the action."""
         action = F.col("action")
-        current = self.labelled(version).where(action.isNull() | (action != F.lit("delete")))
+        current = self.rows(buckets, others).where(action.isNull() | (action != F.lit("delete")))
         return current.select(*STATE_SCHEMA.fieldNames())
 
     def _write(self, df, kind, token, partition_by, sort_within) -> int:
-        if "action" not in df.columns:
-            df = df.withColumn("action", F.lit(None).cast("string"))
+        for label in ("action", "merge_id"):
+            if label not in df.columns:
+                df = df.withColumn(label, F.lit(None).cast("string"))
         return super()._write(df, kind, token, partition_by, sort_within)
 
 
 class WidgetStore:
-    """The stored tables a refresh maintains: state, queue, control values and the log.
+    """The stored tables a refresh maintains: state, queue, control values, the log, and the
+    summary of every trip.
 
     ``bases`` names existing folders the tables start from (keys ``state``, ``queue``,
     ``params``, ``log``); they are read, never written.  What the store writes to its
@@ -309,7 +366,8 @@ class WidgetStore:
         bases = bases or {}
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state = StateTable(spark, f"{self.root}/widget_state", bases.get("state"))
+        self.state = StateTable(spark, f"{self.root}/widget_state", bases.get("state"), log_buckets)
+        self.trips = BucketedTable(spark, f"{self.root}/trip_summary", TRIP_SCHEMA, buckets=log_buckets)
         self.queue = SnapshotTable(spark, f"{self.root}/refresh_queue", QUEUE_SCHEMA, bases.get("queue"))
         self.params = SnapshotTable(spark, f"{self.root}/load_params", PARAMS_SCHEMA, bases.get("params"))
         self.log = BucketedLog(spark, f"{self.root}/widget_events", bases.get("log"), log_buckets)

@@ -39,6 +39,13 @@ EVENT_TYPE_SCHEMA = T.StructType(
     ]
 )
 
+# Latest time of each event type on every (widget, trip), and whether the last fold changed one.
+TRIP_SCHEMA = T.StructType(
+    [T.StructField("widget_id", T.LongType(), True), T.StructField("trip_id", T.IntegerType(), True)]
+    + [T.StructField(c, T.TimestampNTZType(), True) for c in ("last_arrival", "last_arrival_cancel", "last_departure", "last_departure_cancel")]
+    + [T.StructField("changed", T.BooleanType(), True)]
+)
+
 PARAMS_SCHEMA = T.StructType(
     [
         T.StructField("key_name", T.StringType(), True),

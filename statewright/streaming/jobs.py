@@ -1,17 +1,18 @@
 """Structured Streaming jobs over event files as they arrive.
 
 Old trips can matter again at any time (one cancellation can expose a trip of any
-age), so no watermark could ever evict state safely.  The state therefore lives in the
-store's tables, and each micro-batch runs a set-based job in ``foreachBatch``:
+age), so no watermark could ever evict state safely.  What matters of a trip is only the
+latest time of each event type, and Spark keeps these four times per trip in the stream's
+own state, which grows with the number of trips.  On a cluster, let the RocksDB state store
+hold it (``spark.sql.streaming.stateStore.providerClass``).
 
-* the batch's rows are appended to the store's log of everything received so far;
-* the widgets it touches are recomputed from their whole history in that log, reading
-  only the log's buckets that hold them, and merged into the state.
+Each micro-batch delivers the trips it touched, in update mode.  ``foreachBatch`` folds them
+into the store's trip summary and derives their widgets from it.  No event is read twice.
 
 ``foreachBatch`` delivers a batch at least once: after a stop, the last batch can be
-replayed.  Every write made for a batch is tagged with its batch id and skipped when
-already committed, so a replay neither loses nor double-applies a batch; Spark's
-checkpoint then records the batch as done.
+replayed.  Folding latest times again changes nothing; other writes made for a batch are
+tagged with its batch id and skipped when already committed.  So a replay neither loses nor
+double-applies a batch; Spark's checkpoint then records the batch as done.
 """
 
 from __future__ import annotations
@@ -19,15 +20,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statewright.functions.predicates import valid_events
 from statewright.functions.timestamps import TimeLike, ntz
-from statewright.operators import merge
+from statewright.operators import derive
+from statewright.plans import refresh
 from statewright.plans.occupancy import is_onsite
-from statewright.plans.refresh import classify_picked
+from statewright.plans.refresh import MergeOutcome
 from statewright.sources import ingest
 from statewright.sources.store import SnapshotTable, WidgetStore
 from statewright.sources.tables import EVENT_SCHEMA
@@ -62,13 +64,17 @@ def run_stream(
     run: StreamRun,
     handle: Callable[[DataFrame, int], None],
     name: str,
+    aggregate: Callable[[DataFrame], DataFrame] | None = None,
 ):
-    """Run ``handle`` on each micro-batch.  With ``available_now`` the call returns
+    """Run ``handle`` on each micro-batch: its events, or what they changed in ``aggregate``
+    of all events so far.  With ``available_now`` the call returns
     once every file present at the start has been processed; otherwise it returns the
     running query."""
     stream = event_stream(spark, source, run.files_per_batch)
     writer = (
-        stream.writeStream.queryName(name)
+        (aggregate(stream) if aggregate else stream)
+        .writeStream.queryName(name)
+        .outputMode("update")
         .option("checkpointLocation", run.checkpoint)
         .foreachBatch(handle)
     )
@@ -79,41 +85,16 @@ def run_stream(
     return writer.start()
 
 
-def _received(store: WidgetStore, batch: DataFrame, token: str) -> DataFrame:
-    """Append the batch to the log of rows received so far, once per batch id, and
-    return that batch's rows as stored."""
-    if not store.log.has_token(token):
-        store.log.append(batch, token=token)
-    version = next(c.version for c in store.log.commits() if c.token == token)
-    return store.log.read_commit(version)
-
-
-def refresh_batch(store: WidgetStore, batch: DataFrame, batch_id: int) -> dict[str, int] | None:
-    """Apply one micro-batch: log it, recompute the widgets it touches from their
-    history in the received log (only their buckets are read), and write the merged
-    state.  Returns the merge's action counts and
-    the on-site count after it, or None for a batch applied before."""
-    token = f"batch={batch_id}"
-    if store.state.has_token(token):
-        return None
-    rows = _received(store, batch, token)
-    touched = valid_events(rows).select(S.entity).distinct()
-    labelled = classify_picked(store.state.read(), store.log.covering(touched), touched)
-    actions, onsite = Observation(f"actions_{batch_id}"), Observation(f"onsite_{batch_id}")
-    kept = F.col("action") != F.lit("delete")
-    observed = labelled.observe(actions, *merge.count_columns()).observe(
-        onsite, F.count_if(kept & is_onsite()).alias("onsite")
-    )
-    store.state.write(observed, token=token)
-    counts = {k: int(v) for k, v in actions.get.items()}
-    counts["onsite"] = int(onsite.get["onsite"])
-    return counts
+def refresh_batch(store: WidgetStore, maxima: DataFrame) -> MergeOutcome:
+    """Apply one micro-batch: fold the trips' latest times into the store's trip summary and
+    merge the widgets they belong to into the state."""
+    return refresh.fold_and_refresh(store, maxima)[1]
 
 
 def stream_refresh(spark: SparkSession, source: str, store: WidgetStore, run: StreamRun) -> DataFrame:
     """Keep ``store``'s state current as event files arrive under ``source``; returns
     the stored state once the available files are processed."""
-    run_stream(spark, source, run, lambda df, batch_id: refresh_batch(store, df, batch_id), "stream_refresh")
+    run_stream(spark, source, run, lambda df, _: refresh_batch(store, df), "stream_refresh", derive.trip_maxima)
     return store.state.read()
 
 
@@ -124,15 +105,14 @@ def stream_onsite_count(spark: SparkSession, source: str, store: WidgetStore, co
 
     def handle(df: DataFrame, batch_id: int) -> None:
         token = f"batch={batch_id}"
-        result = refresh_batch(store, df, batch_id)
+        refresh_batch(store, df)
         if counts.has_token(token):
             return
-        # A run may have stopped after writing the state: then the count is taken from it.
-        onsite = result["onsite"] if result else store.state.read().where(is_onsite()).count()
+        onsite = store.state.read().where(is_onsite()).count()
         row = spark.createDataFrame([(batch_id, onsite)], COUNT_SCHEMA)
         counts.append(row, token=token)
 
-    run_stream(spark, source, run, handle, "stream_onsite_count")
+    run_stream(spark, source, run, handle, "stream_onsite_count", derive.trip_maxima)
     latest = counts.read().agg(F.max_by("onsite", "batch_id").alias("onsite"))
     return latest.select(F.coalesce(F.col("onsite"), F.lit(0)).cast("bigint").alias("onsite"))
 

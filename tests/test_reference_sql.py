@@ -16,6 +16,7 @@ ODD = [
     "bulk_load_events", "dedupe_event_log", "merge_changed", "merge_unconditional",
     "merge_counts", "refresh_checkpointed", "queue_process_all", "read_load_bookmark",
     "late_events_missed", "single_event_trips", "onsite_intervals", "onsite_during",
+    "widget_state_history", "peak_onsite_by_day",
 ]
 
 

@@ -65,13 +65,20 @@ def test_stream_resumes_after_a_stop(spark, scratch):
 
 def test_replayed_batch_is_applied_once(spark, scratch):
     log, stored, store = setup(spark, scratch)
-    batch = log.where("widget_id < 8")
-    first = streams.refresh_batch(store, batch, 0)
-    state = spark_bag(store.state.read())
-    assert first is not None
-    assert streams.refresh_batch(store, batch, 0) is None
+    batch = derive.trip_maxima(log.where("widget_id < 8"))
+    assert streams.refresh_batch(store, batch).affected > 0
+    state, trips = spark_bag(store.state.read()), store.trips.rows().count()
+    assert streams.refresh_batch(store, batch).affected == 0
     assert spark_bag(store.state.read()) == state
-    assert store.log.read().count() == batch.count()
+    assert store.trips.rows().count() == trips == batch.count()
+
+
+def test_stream_refresh_keeps_no_log(spark, scratch):
+    log, stored, store = setup(spark, scratch)
+    land(log, f"{scratch}/landing", 2)
+    streams.stream_refresh(spark, f"{scratch}/landing/piece-*", store, streams.StreamRun(checkpoint=f"{scratch}/progress"))
+    assert store.log.read().count() == 0
+    assert spark_bag(store.trips.rows().drop("changed")) == spark_bag(derive.trip_maxima(log))
 
 
 def test_stream_onsite_count(spark, scratch):

@@ -44,10 +44,15 @@ def test_literals_ignore_the_session_time_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        value = spark.range(1).select(ntz("2025-03-09 02:30:00"), epoch_micros(ntz("1970-01-02 00:00:00"))).collect()[0]
+        value = spark.range(1).select(
+            ntz("2025-03-09 02:30:00"), epoch_micros(ntz("1970-01-02 00:00:00")), epoch_micros(ntz("2025-03-09 02:30:00.123456")),
+            epoch_micros(ntz("1969-12-31 23:59:59.999999")),
+            elapsed_ms(ntz("2025-03-09 01:00:00"), ntz("2025-03-09 02:30:00")), time_of_day_label(ntz("2025-03-09 02:30:00")),
+        ).collect()[0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert value[0] == dt.datetime(2025, 3, 9, 2, 30) and value[1] == 86_400_000_000
+    assert tuple(value)[2:] == (1_741_487_400_123_456, -1, 5_400_000, "02:30:00:000")
 
 
 def test_lookback_and_labels(spark):
