@@ -15,6 +15,8 @@ from statewright.llm.tables import lower_ascii
 WINDOW_WORDS = 10
 #: Benchmarks with more words than this are joined by a shuffle and not broadcast.
 BROADCAST_WORDS = 5_000_000
+#: Words of a text whose windows are formed together.
+PIECE_WORDS = 4096
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -47,13 +49,17 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WOR
     lengths = sorted(r["length"] for r in found) or [size]
     if sum(r["count"] for r in found) * size <= broadcast_words:
         windows = F.broadcast(windows)
+    # Long texts are cut first, so that the shifted copies of a piece's words stay small.  A
+    # piece also has the words in which its last windows end.
     words = F.col("words")
-    shifted = [words] + [F.slice(words, i + 1, F.size(words)) for i in range(1, size)]
-    rows = docs.select("doc_id", F.xxhash64("text").alias("mark"), words_of(F.col("text")).alias("words")).select(
-        "doc_id", "mark", F.posexplode(F.arrays_zip(*[s.alias(f"w{i}") for i, s in enumerate(shifted)])).alias("at", "w")
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(PIECE_WORDS))
+    pieces = docs.select("doc_id", F.xxhash64("text").alias("mark"), words_of(F.col("text")).alias("words")).select(
+        "doc_id", "mark", F.inline(F.transform(starts, lambda s: F.struct(s.alias("from"), F.slice(words, s + 1, PIECE_WORDS + size - 1).alias("words"))))
     )
+    shifted = [words] + [F.slice(words, i + 1, F.size(words)) for i in range(1, size)]
+    rows = pieces.select("doc_id", "mark", "from", F.posexplode(F.arrays_zip(*[s.alias(f"w{i}") for i, s in enumerate(shifted)])).alias("at", "w"))
     w = [F.col("w").getField(f"w{i}") for i in range(size)]
-    rows = rows.select("doc_id", "mark", "at", *[x.alias(f"w{i}") for i, x in enumerate(w)])
+    rows = rows.where(F.col("at") < PIECE_WORDS).select("doc_id", "mark", (F.col("from") + F.col("at")).alias("at"), *[x.alias(f"w{i}") for i, x in enumerate(w)])
     w = [F.col(f"w{i}") for i in range(size)]
     keys = [F.when(w[n - 1].isNotNull(), _key(w[:n])) for n in lengths]
     rows = rows.withColumn("key", keys[0] if len(keys) == 1 else F.explode(F.array(*keys)))
@@ -107,8 +113,8 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = benchmark_hits(docs, benchmark).select(F.col("doc_id").alias("hit_id"), "mark", "spans")
     joined = docs.join(hits, docs["doc_id"].eqNullSafe(hits["hit_id"]) & (F.xxhash64(docs["text"]) == hits["mark"]), "left")
     word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-    pieces = F.regexp_extract_all("text", F.lit(rf"(?s){word}(?:(?!{word}).)*"), F.lit(0))
-    lead = F.regexp_extract("text", rf"(?s)^(?:(?!{word}).)*", 0)
-    left = F.filter(pieces, lambda p, i: ~F.exists("spans", lambda s: (i >= s["at"]) & (i < s["at"] + s["length"])))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.concat(lead, F.array_join(left, "")))
+    pieces = F.regexp_extract_all(docs["text"], F.lit(rf"(?s){word}(?:(?!{word}).)*"), F.lit(0))
+    lead = F.regexp_extract(docs["text"], rf"(?s)^(?:(?!{word}).)*", 0)
+    left = F.filter(pieces, lambda p, i: ~F.exists(hits["spans"], lambda s: (i >= s["at"]) & (i < s["at"] + s["length"])))
+    text = F.when(hits["spans"].isNull(), docs["text"]).otherwise(F.concat(lead, F.array_join(left, "")))
     return joined.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns])

@@ -104,6 +104,6 @@ def duplicate_groups(
 def drop_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One row of each group of equal texts, columns unchanged: the one with the smallest id,
     or one without an id if the group has no other."""
-    rows = with_row_ids(Workspace(spark, "exact-dedup"), docs)
-    kept = duplicate_groups(spark, rows, id_col="_row").where("kept").select(F.col("doc_id").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows, row = with_row_ids(Workspace(spark, "exact-dedup"), docs)
+    kept = duplicate_groups(spark, rows, id_col=row).where("kept").select(F.col("doc_id").alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)

@@ -28,8 +28,6 @@ from statewright.llm.tables import Workspace
 
 CHUNK_BYTES = 6 << 20
 LEAST_CHUNKS = 12
-#: One in so many chunks is held out in turn to learn the weights.
-HELD_OUT_CHUNKS = 8
 CONTEXT_BUCKETS = 24
 #: Width of the bins, in natural logarithms, into which probabilities are put for learning.
 BIN = 0.25
@@ -200,8 +198,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column) -> DataF
     tokens, words = stats[0] or 0, stats[1] or 0
     returned = totals.select(F.col("chunk").alias("chunk"), "range", "totals")
 
-    held_out = F.col("chunk") % HELD_OUT_CHUNKS == 0
-    events = dealt.where(held_out).groupBy("chunk").cogroup(returned.where(held_out).groupBy("chunk")).applyInPandas(
+    # Every chunk is held out once: its own counts are taken from the totals.
+    events = dealt.groupBy("chunk").cogroup(returned.groupBy("chunk")).applyInPandas(
         _held_out_events(tokens), "bucket long, pair long, word long, events long"
     )
     # As many rows as there are bins, whatever the size of the corpus.

@@ -5,10 +5,11 @@ learnt from the labelled table gives each document a probability for every domai
 document then gets a rate: how often it should be read.  The rates are never negative, stay
 as near to one as they can, and make the expected tokens of every domain match its target.
 
-A document's rate follows from its own probabilities and one number for each domain, its
-pull.  The pulls are found by Newton steps, which need only totals by domain that the tasks
-add up over all documents.  Steps go on until the targets are met; if they cannot be, the
-remaining error is logged.
+The rates are a least-squares problem with one unknown for each document, solved by projected
+gradient steps from one on.  A document's next rate follows from its own probabilities and
+one number for each domain, which comes from totals that the tasks add up over all documents.
+So only these numbers are kept between steps, and tasks repeat the few steps so far.  Steps go
+on until the targets are met; if they cannot be, the remaining error is logged.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ logger = logging.getLogger(__name__)
 
 #: Most labelled documents that the domain classifier is fitted on.
 SAMPLE_ROWS = 8_000
+#: Steps without a smaller error after which targets count as out of reach.
+PATIENCE = 25
 
 
 def _describe(text: str | None) -> tuple[np.ndarray, int]:
@@ -68,62 +71,58 @@ def _domain_posteriors(work: Workspace, docs: DataFrame, labelled: DataFrame, do
     return docs.select("doc_id", F.xxhash64("text").alias("mark"), classified("text").alias("c")).select("doc_id", "mark", "c.*")
 
 
-def _rates(posterior: np.ndarray, pull: np.ndarray) -> np.ndarray:
-    return np.maximum(0, 1 + posterior @ pull)
+def _walk(posterior: np.ndarray, path: list[tuple[np.ndarray, float]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's rate after the steps so far, and the point ahead of it from which the
+    next step starts."""
+    rate = ahead = np.ones(len(posterior))
+    for pull, momentum in path:
+        moved = np.maximum(0, ahead + posterior @ pull)
+        rate, ahead = moved, moved + momentum * (moved - rate)
+    return rate, ahead
 
 
-def _sums(rows: DataFrame, pull: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """At the rates that follow from ``pull``: expected tokens by domain, tokens shared by each
-    two domains in the documents that are read, and half the tokens times squared rates."""
-    k = len(pull)
+def _expected(rows: DataFrame, path: list[tuple[np.ndarray, float]], domains: int) -> tuple[np.ndarray, np.ndarray]:
+    """The domains' expected tokens at the documents' rates, and at the points ahead."""
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(k + k * k + 1)
+        total = np.zeros(2 * domains)
         for batch in batches:
             if len(batch):
                 p, n = np.array(batch["posterior"].to_list()), batch["n_tokens"].to_numpy(np.float64)
-                rate = _rates(p, pull)
-                total += np.concatenate([(n * rate) @ p, ((p * (n * (rate > 0))[:, None]).T @ p).ravel(), [n @ rate**2 / 2]])
+                total += np.concatenate([(n * at) @ p for at in _walk(p, path)])
         yield pd.DataFrame({"at": range(len(total)), "total": total})
 
     parts = rows.select("n_tokens", "posterior").mapInPandas(add, "at long, total double")
     sums = {r["at"]: r["total"] for r in parts.groupBy("at").agg(F.sum("total").alias("total")).collect()}
-    total = np.array([sums.get(i, 0.0) for i in range(k + k * k + 1)])
-    return total[:k], total[k:-1].reshape(k, k), total[-1]
+    total = np.array([sums.get(i, 0.0) for i in range(2 * domains)])
+    return total[:domains], total[domains:]
 
 
-def _balance(rows: DataFrame, wanted: np.ndarray, tolerance: float) -> np.ndarray:
-    """The pull of each domain with which the token shares match ``wanted``.
+def _balance(rows: DataFrame, wanted: np.ndarray, tolerance: float) -> list[tuple[np.ndarray, float]]:
+    """The steps that bring the domains' token shares to ``wanted``.
 
-    Newton steps minimise a convex function whose slope is the error of the shares plus a
-    small weight times the pull.  The weight keeps the rates finite where a target cannot be
-    reached; it is lowered until the error is within the tolerance or stops falling."""
-    pull, left = np.zeros(len(wanted)), np.inf
-    sums = _sums(rows, pull)
-    tokens = sums[0].sum()
+    Each step moves every rate down the slope of the squared errors, which are weighted by
+    the domains' tokens so that a full step never overshoots, and then up to zero if it fell
+    below.  Momentum speeds the steps up and starts anew when the error grows."""
+    path: list[tuple[np.ndarray, float]] = []
+    start = _expected(rows, path, len(wanted))[0]
+    tokens = start.sum()
     if not tokens:
-        return pull
-    weight = max(1e-12, min(1e-4, 0.01 * sums[1].diagonal().min() / tokens))
-    value = lambda pull, sums: sums[2] / tokens - wanted @ pull + weight / 2 * pull @ pull
+        return path
+    best, reached, last, pace = np.inf, 0, np.inf, 1.0
     while True:
-        error = sums[0] / tokens - wanted
-        slope = error + weight * pull
-        if np.abs(error).max() < tolerance:
-            return pull
-        if np.abs(slope).max() < tolerance / 100:  # the best for this weight
-            if np.abs(error).max() > left / 2:
-                logger.warning("token shares stay up to %.4f away from their targets", np.abs(error).max())
-                return pull
-            left, weight = np.abs(error).max(), weight / 10
-            continue
-        step = -np.linalg.solve(sums[1] / tokens + weight * np.eye(len(pull)), slope)
-        now = value(pull, sums)
-        while True:
-            sums = _sums(rows, pull + step)
-            if value(pull + step, sums) <= now + 1e-4 * slope @ step or np.abs(step).max() <= 1e-9 * np.abs(pull).max():
-                break
-            step = step / 2
-        pull = pull + step
+        at_rates, ahead = (total / tokens for total in _expected(rows, path, len(wanted)))
+        error = np.abs(at_rates - wanted).max()
+        if error < 0.99 * best:
+            best, reached = error, len(path)
+        if best < tolerance or len(path) - reached >= PATIENCE:
+            if best >= tolerance:
+                logger.warning("token shares stay up to %.4f away from their targets", best)
+            return path[:reached]
+        pace = 1.0 if error > last else pace
+        last, following = error, (1 + np.sqrt(1 + 4 * pace**2)) / 2
+        path.append(((wanted - ahead) * tokens / np.maximum(start, 1e-9 * tokens), (pace - 1) / following))
+        pace = following
 
 
 def mixing_rates(
@@ -147,11 +146,11 @@ def mixing_rates(
         return docs.select("doc_id", F.xxhash64("text").alias("mark"), size.cast("long").alias("n_tokens"), F.array(*[F.lit(1.0) for _ in domains]).cast("array<double>").alias("posterior"), F.lit(1.0).alias("rate")).distinct()
     rows = work.store(_domain_posteriors(work, docs, labelled, domains, sample_rows))
     wanted = np.array([targets[d] for d in domains]) / sum(targets[d] for d in domains)
-    pull = _balance(rows, wanted, tolerance)
+    path = _balance(rows, wanted, tolerance)
 
     @F.pandas_udf(DoubleType())
     def rate(posterior: pd.Series) -> pd.Series:
-        return pd.Series(_rates(np.array(posterior.to_list()).reshape(len(posterior), len(pull)), pull))
+        return pd.Series(_walk(np.array(posterior.to_list()).reshape(len(posterior), len(wanted)), path)[0])
 
     return rows.dropDuplicates(["doc_id", "mark"]).withColumn("rate", rate("posterior"))
 
@@ -160,4 +159,4 @@ def with_rates(spark: SparkSession, docs: DataFrame, labelled: DataFrame, target
     """The documents that are to be read at all, with a column rate."""
     rates = mixing_rates(spark, docs, labelled, targets).select(F.col("doc_id").alias("rated_id"), "mark", F.col("rate").alias("new_rate"))
     same = docs["doc_id"].eqNullSafe(rates["rated_id"]) & (F.xxhash64(docs["text"]) == rates["mark"])
-    return docs.join(rates, same).where("new_rate > 0").select(*[docs[c] for c in docs.columns if c != "rate"], F.col("new_rate").alias("rate"))
+    return docs.join(rates, same).where(rates["new_rate"] > 0).select(*[docs[c] for c in docs.columns if c != "rate"], rates["new_rate"].alias("rate"))

@@ -190,6 +190,6 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One row of each component, columns unchanged: the one with the smallest id, or one
     without an id if the component has no other.  Different texts under one id are documents
     of their own."""
-    rows = with_row_ids(Workspace(spark, "near-dedup"), docs)
-    kept = near_duplicates(spark, rows.select(F.col("_row").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows, row = with_row_ids(Workspace(spark, "near-dedup"), docs)
+    kept = near_duplicates(spark, rows.select(F.col(row).alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)

@@ -6,7 +6,9 @@ text good can be written as the unlabelled risk minus the positives' part in it.
 estimate can fall below zero when the model overfits, so it is held at zero or more.
 
 The model adds one weight for each interval of each surface feature, so it can treat both
-ends of a feature as bad and stays readable.
+ends of a feature as bad and stays readable.  Documents whose features lie in the same
+intervals are alike to it, so they are counted once with Spark, and every step of the fit adds
+up over all of them.
 """
 
 from __future__ import annotations
@@ -20,10 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
-from statewright.llm.shapes import surface
+from statewright.llm.shapes import NAMES, surface
+from statewright.llm.tables import Workspace
 
-#: Most trusted positives, and most unlabelled documents, that the model is fitted on.
-SAMPLE_ROWS = 10_000
 INTERVALS = 12
 
 
@@ -60,49 +61,112 @@ class QualityModel:
         return scored(text)
 
 
-def _one_hot(cuts: np.ndarray, features: np.ndarray) -> np.ndarray:
-    parts = [np.eye(len(c) + 1)[np.searchsorted(c, features[:, k], side="left")] for k, c in enumerate(cuts)]
-    return np.hstack(parts)
+def _one_hot(patterns: np.ndarray) -> np.ndarray:
+    """A row of zeros and ones for each pattern of interval numbers, with a last one for the bias."""
+    n, k = patterns.shape
+    rows = np.zeros((n, k * INTERVALS + 1))
+    rows[np.arange(n)[:, None], patterns + INTERVALS * np.arange(k)] = 1
+    rows[:, -1] = 1
+    return rows
 
 
-def fit_nonnegative_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, rate: float = 0.05, decay: float = 2e-4) -> QualityModel:
+def _patterns(cuts: np.ndarray):
+    """A column of features as one byte for each feature: the number of its interval."""
+
+    @F.pandas_udf("binary")
+    def numbered(features: pd.Series) -> pd.Series:
+        values = np.array(features.to_list(), np.float64).reshape(len(features), len(cuts))
+        found = np.column_stack([np.searchsorted(c, values[:, k], side="left") for k, c in enumerate(cuts)]).astype(np.uint8)
+        return pd.Series([row.tobytes() for row in found])
+
+    return numbered
+
+
+def _sums(patterns: DataFrame, weights: np.ndarray) -> tuple[float, float, np.ndarray, np.ndarray]:
+    """Over all rows: the loss of calling the unlabelled bad and of calling the positives bad,
+    and the slope and curvature of the first."""
+    d = len(weights)
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(2 + d + d * d)
+        for batch in batches:
+            x = _one_hot(np.frombuffer(b"".join(batch["pattern"]), np.uint8).reshape(len(batch), -1).astype(np.int64))
+            n, margin = batch["n"].to_numpy(np.float64), x @ weights
+            loss, good = np.logaddexp(0, margin), 1 / (1 + np.exp(-margin))
+            curve = (x * (n * good * (1 - good))[:, None]).T @ x
+            total += np.concatenate([[n @ loss, batch["positive"].to_numpy(np.float64) @ loss], (n * good) @ x, curve.ravel()])
+        yield pd.DataFrame({"at": range(len(total)), "total": total})
+
+    parts = patterns.mapInPandas(add, "at long, total double").groupBy("at").agg(F.sum("total").alias("total")).toPandas()
+    total = np.zeros(2 + d + d * d)
+    total[parts["at"]] = parts["total"]
+    return total[0], total[1], total[2 : 2 + d], total[2 + d :].reshape(d, d)
+
+
+def fit_nonnegative_risk(patterns: DataFrame, cuts: np.ndarray, prior: float, steps: int = 25, decay: float = 2e-4) -> QualityModel:
     """Minimise prior * risk(positives as good) + max(0, risk(unlabelled as bad) - prior *
-    risk(positives as bad)) with the logistic loss and Adam steps."""
-    cuts = np.array([np.quantile(f, np.linspace(0, 1, INTERVALS + 1)[1:-1]) for f in np.vstack([positive, unlabelled]).T])
-    # Finer intervals in the upper tail, where rare kinds of bad text lie.
-    cuts[:, -3:] = np.array([np.quantile(f, [0.9, 0.95, 0.98]) for f in unlabelled.T])
-    cuts.sort(axis=1)
-    p, u = (np.hstack([_one_hot(cuts, x), np.ones((len(x), 1))]) for x in (positive, unlabelled))
-    w = np.zeros(p.shape[1])
-    w[-1] = np.log(prior / (1 - prior))
-    first, second = np.zeros_like(w), np.zeros_like(w)
-    for step in range(1, steps + 1):
-        good_p, good_u = (1 / (1 + np.exp(-x @ w)) for x in (p, u))
-        bad_risk = -np.log1p(-np.minimum(good_u, 1 - 1e-12)).mean() + prior * np.log1p(-np.minimum(good_p, 1 - 1e-12)).mean()
-        as_good = -prior * ((1 - good_p) @ p) / len(p)
-        as_bad = (good_u @ u) / len(u) - prior * (good_p @ p) / len(p)
-        # Below zero the second part is overfitted: step back up instead of further down.
-        slope = (as_good + as_bad if bad_risk >= 0 else -as_bad) + decay * np.append(w[:-1], 0)
-        first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
-        w -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+    risk(positives as bad)) with the logistic loss.
+
+    ``patterns`` has pattern, n (unlabelled documents with it) and positive (trusted ones).
+    With this loss the positives' two risks differ by their mean margin only, so the sum is
+    convex and Newton steps reach its least value.  A step that would take the part under
+    the max below zero is halved until it does not."""
+    d = len(cuts) * INTERVALS + 1
+
+    def mean_positive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(d)
+        for batch in batches:
+            found = np.frombuffer(b"".join(batch["pattern"]), np.uint8).reshape(len(batch), -1).astype(np.int64)
+            total += batch["positive"].to_numpy(np.float64) @ _one_hot(found)
+        yield pd.DataFrame({"at": range(d), "total": total})
+
+    parts = patterns.mapInPandas(mean_positive, "at long, total double").groupBy("at").agg(F.sum("total").alias("total")).toPandas()
+    towards = np.zeros(d)
+    towards[parts["at"]] = parts["total"]
+    n_positive, n = towards[-1], patterns.agg(F.sum("n")).first()[0]
+    towards = prior * towards / n_positive
+    held = np.append(np.full(d - 1, decay), 1e-9)  # the bias is free
+
+    def risk(w: np.ndarray, sums: tuple) -> tuple[float, float]:
+        return sums[0] / n - towards @ w + held @ w**2 / 2, sums[0] / n - prior * sums[1] / n_positive
+
+    w = np.append(np.zeros(d - 1), np.log(prior / (1 - prior)))
+    sums = _sums(patterns, w)
+    for _ in range(steps):
+        slope = sums[2] / n - towards + held * w
+        step = -np.linalg.solve(sums[3] / n + np.diag(held), slope)
+        if -slope @ step < 1e-7:
+            break
+        now = risk(w, sums)[0]
+        for _ in range(12):
+            after = _sums(patterns, w + step)
+            value, as_bad = risk(w + step, after)
+            if value <= now and as_bad >= 0:
+                break
+            step = step / 2
+        else:
+            break
+        w, sums = w + step, after
     return QualityModel(cuts, w[:-1].reshape(len(cuts), -1), float(w[-1]))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Fit on up to ``sample_rows`` documents labelled good and as many from all of ``docs``.
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on all documents labelled good and on all of ``docs`` as unlabelled ones.
 
     ``docs`` has doc_id and text; ``labels`` has doc_id and quality (1 good, 0 bad, NULL
-    ignored).  Bad labels serve only to estimate the class prior.  Samples are taken in the
-    order of a hash of the id, so they are the same on every run.  Without good examples
-    every text scores the prior, 0.5 if there are no labels at all.
+    ignored).  Bad labels serve only to estimate the class prior.  Rows count as often as they
+    occur.  Without good examples every text scores the prior, 0.5 if there are no labels at all.
     """
     counts = labels.agg(F.sum("quality"), F.count("quality")).first()
     prior = ((counts[0] or 0) + 1) / ((counts[1] or 0) + 2)
-    first = lambda df: df.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).distinct()
-    chosen = first(labels.where("quality = 1")).withColumn("trusted", F.lit(True)).unionByName(first(docs).withColumn("trusted", F.lit(False)))
-    # At most two times `sample_rows` ids are broadcast.
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("trusted", _surface_column("text").alias("features")).toPandas()
-    positive, unlabelled = (np.array(rows.features[rows.trusted == t].tolist(), dtype=np.float64) for t in (True, False))
-    if not len(positive) or not len(unlabelled):
+    work = Workspace(docs.sparkSession, "quality")
+    good = labels.where("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(1))
+    described = work.store(docs.select("doc_id", _surface_column("text").alias("features")))
+    rows = described.join(good, "doc_id", "left")
+    shares = [k / INTERVALS for k in range(1, INTERVALS - 3)] + [0.9, 0.95, 0.98]  # finer in the upper tail, where rare kinds of bad text lie
+    found = described.agg(*[F.percentile_approx(F.get("features", F.lit(k)), shares, 10_000) for k in range(len(NAMES))]).first()
+    if not rows.agg(F.count("trusted")).first()[0]:
         return QualityModel(np.zeros((0, 0)), np.zeros((0, 0)), float(np.log(prior / (1 - prior))))
-    return fit_nonnegative_risk(positive, unlabelled, prior)
+    cuts = np.array([list(f) for f in found], dtype=np.float64)
+    alike = rows.select(_patterns(cuts)("features").alias("pattern"), "trusted").groupBy("pattern")
+    return fit_nonnegative_risk(work.store(alike.agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("positive"))), cuts, prior)

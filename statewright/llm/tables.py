@@ -42,16 +42,25 @@ class Workspace:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
-def with_row_ids(work: Workspace, docs: DataFrame) -> DataFrame:
-    """One row for each distinct pair of doc_id and text, with a unique number ``_row`` that
-    rises with the id.  Rows without an id come last.  Ids that are unique serve as they are,
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_row_ids(work: Workspace, docs: DataFrame) -> tuple[DataFrame, str]:
+    """One row for each distinct pair of doc_id and text, with a unique number that rises with
+    the id, and the name of its column.  Rows without an id come last.  Ids that are unique serve as they are,
     so that texts are moved only if some are not."""
+    row, mark = free_name(docs, "_row"), free_name(docs, "_mark")
     unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("doc_id IS NULL OR rows > 1")
     if unclear.isEmpty():
-        return docs.withColumn("_row", F.col("doc_id"))
-    marked = docs.withColumn("_mark", F.coalesce(F.sha2("text", 256), F.lit("")))
-    single = work.store(marked.dropDuplicates(["doc_id", "_mark"]))
-    return work.store(single.orderBy(F.asc_nulls_last("doc_id"), "_mark").withColumn("_row", F.monotonically_increasing_id()).drop("_mark"))
+        return docs.withColumn(row, F.col("doc_id")), row
+    marked = docs.withColumn(mark, F.coalesce(F.sha2("text", 256), F.lit("")))
+    single = work.store(marked.dropDuplicates(["doc_id", mark]))
+    return work.store(single.orderBy(F.asc_nulls_last("doc_id"), mark).withColumn(row, F.monotonically_increasing_id()).drop(mark)), row
 
 
 def ranked(work: Workspace, rows: DataFrame, group: str, *order: str) -> DataFrame:

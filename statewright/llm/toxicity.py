@@ -127,17 +127,19 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample
     """Fit on up to ``sample_rows`` labelled documents, chosen by a hash of their ids.
 
     ``docs`` has doc_id and text; ``labels`` has doc_id and toxic (1 or 0, NULL ignored).
-    A quarter of the sample is kept from the trees to calibrate them.  If only one class
-    is labelled, every text scores its share; without labels, 0.
+    A quarter of the sample is kept from the trees to calibrate them.  If only one class is
+    labelled, in the sample or in what is left for the trees, or no row for calibrating, every
+    text scores the share of toxic ones; without labels, 0.
     """
     work = Workspace(spark, "toxicity")
     labels = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     rows = work.store(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id"))
     share = rows.agg(F.avg("toxic")).first()[0] or 0.0
-    if share in (0.0, 1.0):
-        return ToxicityModel({}, None, None, share)
     apart = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
+    parts = {(r["apart"], r["toxic"]) for r in rows.select(apart.alias("apart"), "toxic").distinct().collect()}
+    if not {(False, 0), (False, 1)} <= parts or not any(kept for kept, _ in parts):
+        return ToxicityModel({}, None, None, float(share))
     terms = learn_lexicon(work, rows.where(~apart))
     described = work.store(rows.select("doc_id", apart.alias("apart"), F.col("toxic").cast("double").alias("toxic"), _features(F.col("text"), terms).alias("features")).coalesce(4))
     trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, maxBins=64, seed=1).fit(described.where("NOT apart"))

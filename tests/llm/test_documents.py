@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statewright.llm.components import components
-from statewright.llm.decontamination import contamination, cut_passages, drop_contaminated
+from statewright.llm.decontamination import PIECE_WORDS, benchmark_hits, contamination, cut_passages, drop_contaminated
 from statewright.llm.exact_dedup import drop_duplicates, duplicate_groups
 from statewright.llm.mixing import mixing_rates, with_rates
 from statewright.llm.near_dedup import drop_near_duplicates, near_duplicates, shingles
@@ -64,6 +64,37 @@ def test_contamination(spark):
     assert (cut[1], cut[0], cut[3], cut[4]) == (f"{clean}! {clean}", clean, "a ", None)
 
 
+@pytest.mark.parametrize("broadcast_words", [0, 10**6], ids=["shuffled", "broadcast"])
+def test_hits_equal_brute_force_also_in_long_texts(spark, broadcast_words):
+    rng = random.Random(8)
+    items = [words(i, rng.choice([3, 10, 12, 25]), 40) for i in range(30)]
+    texts = [words(100 + i, rng.choice([0, 5, 60, 9000]), 40) for i in range(12)]
+    for k, text in enumerate(texts):  # passages at the edges of pieces, and anywhere else
+        for at in (PIECE_WORDS - 12 + k, PIECE_WORDS - 3, 2 * PIECE_WORDS - 1, len(text)):
+            if at <= len(text):
+                text[at:at] = items[(k + at) % 30]
+    expected = {}
+    for i, text in enumerate(texts):
+        spans = {(at, n) for item in items for n in [min(10, len(item))] for s in range(len(item) - n + 1) for at in range(len(text) - n + 1) if text[at] == item[s] and text[at : at + n] == item[s : s + n]}
+        expected |= {i: sorted(spans)} if spans else {}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], DOCS)
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in benchmark_hits(docs, bench, broadcast_words=broadcast_words).collect()}
+    assert found == expected
+
+
+def test_clashing_columns_keep_their_values(spark):
+    item = " ".join(words(1, 14))
+    docs = spark.createDataFrame([(1, item, 5), (1, item, 5), (2, "other text", 6)], "doc_id long, text string, n int")
+    docs = docs.select("doc_id", "text", *[F.col("n").alias(c) for c in ("_row", "_mark", "new_rate", "spans", "mark", "hit_id")])
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    labelled = docs.select("doc_id", F.when(F.col("doc_id") == 1, "a").otherwise("b").alias("domain"))
+    for kept in (drop_duplicates(spark, docs), drop_near_duplicates(spark, docs), cut_passages(docs, bench), with_rates(spark, docs, labelled, {"a": 0.5, "b": 0.5})):
+        assert kept.columns[:8] == docs.columns
+        assert {(r.doc_id, r["_row"], r["_mark"], r.new_rate, r.spans, r.mark, r.hit_id) for r in kept.collect()} == {(1, *[5] * 6), (2, *[6] * 6)}
+    assert [r.spans for r in drop_contaminated(docs, bench).collect()] == [6]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(5)
     texts: list[str | None] = [None, "", " ", "one two", "One  two", "one two three"]
@@ -119,7 +150,7 @@ def test_quality_on_held_out_texts(spark):
     scores = {r.doc_id: r.score for r in docs.select("doc_id", fit_quality(docs.where("doc_id < 200"), labels).score(F.col("text")).alias("score")).collect()}
     assert all((scores[i] >= 0.7) == (not b) for i, _, b in rows if i >= 200)
     assert 0 <= scores[1000] == scores[1001] <= 1
-    assert fit_quality(docs, labels.limit(0)).bias == 0
+    assert fit_quality(docs, labels.limit(0)).bias == fit_quality(docs.limit(0), labels.limit(0)).bias == 0
 
 
 def test_toxicity_on_held_out_texts(spark):
@@ -132,6 +163,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.toxicity for r in fit_toxicity(spark, docs, labels.limit(0)).score(docs).collect()} == {0.0}
 
 
+def test_few_toxicity_labels_give_their_share(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(6)], DOCS)
+    for n in (2, 3):
+        labels = docs.where(f"doc_id < {n}").selectExpr("doc_id", "int(doc_id = 0) AS toxic")
+        scores = {r.toxicity for r in fit_toxicity(spark, docs, labels).score(docs).collect()}
+        assert all(0 <= s <= 1 for s in scores)
+    assert fit_toxicity(spark, docs.limit(0), labels).score(docs.limit(0)).count() == 0
+
+
 def test_mixing_reaches_its_targets(spark):
     texts = [(i, " ".join(f"{'ab'[i % 4 == 0]}{w}" for w in words(i, 50, 40))) for i in range(400)] + [(1000, None)]
     docs = spark.createDataFrame(texts, DOCS)
