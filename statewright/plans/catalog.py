@@ -91,6 +91,7 @@ JOBS: dict[str, Job] = {
     "queue_process_all": queueing.queue_process_all,
     "queue_drain_batched": queueing.queue_drain_batched,
     # Estimates.
+    "refresh_size_by_start_day": estimates.refresh_size_by_start_day,
     "approx_dirty_widget_count": estimates.approx_dirty_widget_count,
     "estimate_state_drift": estimates.estimate_state_drift,
 }

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statewright.functions.predicates import valid_events
 from statewright.functions.timestamps import TimeLike, ntz
 from statewright.operators import derive
 from statewright.plans.checks import reconcile
 from statewright.plans.common import tables
 from statewright.plans.refresh import picked_log
+from statewright.session import new_workspace
 from statewright.spec import WIDGETS as S
 
 # HyperLogLog++ relative standard deviation; 1% keeps a 5% bound about five deviations away.
@@ -84,3 +86,29 @@ def estimate_state_drift(spark: SparkSession, tables_dir: str, seed: int = 7) ->
     estimate = bad / n if n else 0.0
     return spark.createDataFrame([(float(estimate), n)], "drift_fraction double, sampled_rows bigint")
 
+
+
+# A sketch of 2^14 registers errs by about 0.8%, so 5% is over six standard errors away.
+SKETCH_BITS = 14
+
+
+def daily_widget_sketches(log: DataFrame) -> DataFrame:
+    """One row per event day: a HyperLogLog sketch of the widgets with a valid event on it."""
+    day = F.col(S.event_time).cast("date").alias("event_day")
+    return valid_events(log).groupBy(day).agg(F.hll_sketch_agg(S.entity, SKETCH_BITS).alias("widgets"))
+
+
+def refresh_sizes(sketches: DataFrame) -> DataFrame:
+    """For every day, about how many widgets have an event on it or later, from the daily
+    sketches alone.  The window holds one small row per calendar day."""
+    onwards = Window.orderBy(F.desc("event_day")).rowsBetween(Window.unboundedPreceding, 0)
+    merged = sketches.select(F.col("event_day").alias("start_day"), F.hll_union_agg("widgets").over(onwards).alias("widgets"))
+    return merged.select("start_day", F.hll_sketch_estimate("widgets").cast("double").alias("widgets"))
+
+
+def refresh_size_by_start_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many widgets a refresh from each day on would recompute, within 5%.  The daily
+    sketches are written once; a new day only adds its own."""
+    path = f"{new_workspace(spark, 'widget-sketches')}/daily"
+    daily_widget_sketches(tables(spark, tables_dir).events).write.parquet(path)
+    return refresh_sizes(spark.read.parquet(path))

@@ -1,7 +1,9 @@
 """Estimates against their exact values."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from statewright.functions.predicates import valid_events
 from statewright.plans import estimates
 from statewright.plans.checks import reconcile
 from statewright.plans.common import tables
@@ -37,3 +39,12 @@ def test_drift_estimate_samples_tables_of_any_size(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     row = estimates.estimate_state_drift(spark, folder, seed=11).collect()[0]
     assert 0 < row.sampled_rows < 0.8 * tables(spark, folder).state.count()
+
+
+def test_refresh_sizes_are_close_on_every_day(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    found = {r.start_day: r.widgets for r in estimates.refresh_size_by_start_day(spark, folder).collect()}
+    last = valid_events(tables(spark, folder).events).groupBy("widget_id").agg(F.max("event_date").cast("date").alias("last")).toPandas()["last"]
+    days = {r.d for r in valid_events(tables(spark, folder).events).select(F.col("event_date").cast("date").alias("d")).distinct().collect()}
+    assert set(found) == days
+    assert all(abs(found[d] - (last >= d).sum()) <= 0.05 * (last >= d).sum() for d in days)

@@ -8,7 +8,8 @@ from statewright.operators import derive
 from statewright.plans import derivation, maintenance
 from statewright.plans.catalog import JOBS
 from statewright.plans.common import tables
-from statewright.plans.refresh import picked_log, widgets_after
+from statewright.plans.refresh import picked_log, widgets_after, written_keys
+from statewright.sources.store import WidgetStore
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -84,8 +85,7 @@ def test_busy_widget_is_split_in_narrow_refreshes(spark, data_dir, scratch, comp
     log = spark.read.parquet(f"{scratch}/log")
     keys = folder.queue
     if computed:
-        widgets_after(folder.events, "2025-03-24").write.parquet(f"{scratch}/keys")
-        keys = spark.read.parquet(f"{scratch}/keys")
+        keys = written_keys(WidgetStore(spark, f"{scratch}/store"), widgets_after(folder.events, "2025-03-24"))
     before = {k: spark.conf.get(k, None) for k in settings}
     try:
         for k, v in settings.items():
