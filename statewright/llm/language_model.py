@@ -81,6 +81,16 @@ def _unpacked(data: bytes) -> np.ndarray:
     return steps.astype(np.uint64).cumsum(dtype=np.uint64)
 
 
+def _by_byte(values: np.ndarray) -> bytes:
+    """64-bit numbers with all their first bytes first, then all second ones and so on.  Most
+    totals are small, so most of it is zeros, which Spark's compression removes."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def _send_counts(ranges: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     borders = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
 
@@ -108,13 +118,13 @@ def _add_up(parts: pd.DataFrame) -> pd.DataFrame:
     ends = np.cumsum([len(k) for k in keys])
     rest = [0] * (len(keys) - 1)
     return pd.DataFrame({
-        "chunk": parts["chunk"], "range": parts["range"], "totals": [totals[at[e - len(k) : e]].tobytes() for k, e in zip(keys, ends)],
+        "chunk": parts["chunk"], "range": parts["range"], "totals": [_by_byte(totals[at[e - len(k) : e]]) for k, e in zip(keys, ends)],
         "tokens": [int(words.sum()), *rest], "words": [int((words > 0).sum()), *rest],
     })
 
 
 def _totals(parts: pd.DataFrame) -> np.ndarray:
-    return np.frombuffer(b"".join(parts.sort_values("range")["totals"]), np.uint64).astype(np.float64)
+    return np.concatenate([np.zeros(0), *map(_from_bytes, parts.sort_values("range")["totals"])])
 
 
 def _estimates(chunk: _Chunk, totals: np.ndarray, tokens: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
