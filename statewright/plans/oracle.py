@@ -1,9 +1,9 @@
 """Reference SQL for the jobs, one DuckDB file per query in ``sql/``.
 
-Each file states a job's result directly from its definition, in a different form from
-the Spark code (correlated subqueries and anti-joins instead of conditional
-aggregates), over views named after the tables.  Parameters take the jobs' defaults.
-Tests run both and compare rows.
+``sql/shared/latest_state.sql`` states once which events count and what a widget's latest
+state is.  Its relations stand before every query, so a query's file holds only what is its
+own.  The SQL judges single events with window functions where the Spark jobs aggregate
+trips.  Parameters take the jobs' defaults.  Tests run both and compare rows.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def load() -> dict[str, str]:
-    """Query name to SQL text, for every file in ``sql/``."""
-    return {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}
+def load(folder: Path = SQL_DIR) -> dict[str, str]:
+    """Query name to SQL text, for every file in ``folder``."""
+    shared = (SQL_DIR / "shared" / "latest_state.sql").read_text()
+    return {path.stem: f"WITH {shared}SELECT * FROM (\n{path.read_text()})" for path in sorted(folder.glob("*.sql"))}
 
 
 ORACLE_SQL = load()

@@ -1,14 +1,9 @@
-WITH ev AS (
-    SELECT DISTINCT widget_id, event_type_id, trip_id, event_date
-    FROM widget_events
-    WHERE trip_id IS NOT NULL AND event_date IS NOT NULL AND event_type_id IN (1, 2, 3, 4)
-),
-firsts AS (
+WITH firsts AS (
     SELECT e.widget_id, e.event_type_id, e.trip_id, e.event_date,
-        (SELECT min(c.event_date) FROM ev AS c
+        (SELECT min(c.event_date) FROM valid_events AS c
          WHERE c.widget_id = e.widget_id AND c.trip_id = e.trip_id
            AND c.event_type_id = e.event_type_id + 1 AND c.event_date > e.event_date) AS cancelled_at
-    FROM ev AS e
+    FROM valid_events AS e
     WHERE e.event_type_id IN (1, 3)
 )
 SELECT * FROM firsts WHERE cancelled_at IS NOT NULL

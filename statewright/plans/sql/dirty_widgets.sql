@@ -1,6 +1 @@
-WITH ev AS (
-    SELECT DISTINCT widget_id, event_type_id, trip_id, event_date
-    FROM widget_events
-    WHERE trip_id IS NOT NULL AND event_date IS NOT NULL AND event_type_id IN (1, 2, 3, 4)
-)
-SELECT widget_id, count(*) AS events FROM ev WHERE event_date >= TIMESTAMP '2025-03-31 00:00:00' GROUP BY widget_id
+SELECT widget_id, count(*) AS events FROM valid_events WHERE event_date >= TIMESTAMP '2025-03-31 00:00:00' GROUP BY widget_id

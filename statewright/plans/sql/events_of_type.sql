@@ -1,6 +1 @@
-WITH ev AS (
-    SELECT DISTINCT widget_id, event_type_id, trip_id, event_date
-    FROM widget_events
-    WHERE trip_id IS NOT NULL AND event_date IS NOT NULL AND event_type_id IN (1, 2, 3, 4)
-)
-SELECT DISTINCT widget_id, trip_id, event_date FROM ev WHERE event_type_id = 3
+SELECT DISTINCT widget_id, trip_id, event_date FROM valid_events WHERE event_type_id = 3

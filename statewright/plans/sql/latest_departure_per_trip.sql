@@ -1,15 +1 @@
-WITH ev AS (
-    SELECT DISTINCT widget_id, event_type_id, trip_id, event_date
-    FROM widget_events
-    WHERE trip_id IS NOT NULL AND event_date IS NOT NULL AND event_type_id IN (1, 2, 3, 4)
-),
-live_dep AS (
-    SELECT a.widget_id, a.trip_id, a.event_date
-    FROM ev AS a
-    WHERE a.event_type_id = 3
-      AND NOT EXISTS (
-        SELECT 1 FROM ev AS c
-        WHERE c.event_type_id = 4 AND c.widget_id = a.widget_id
-          AND c.trip_id = a.trip_id AND c.event_date > a.event_date)
-)
-SELECT widget_id, trip_id, max(event_date) AS departure_date FROM live_dep GROUP BY widget_id, trip_id
+SELECT widget_id, trip_id, departure_date FROM trip_times WHERE departure_date IS NOT NULL

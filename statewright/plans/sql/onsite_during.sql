@@ -1,35 +1,5 @@
-WITH ev AS (
-    SELECT DISTINCT widget_id, event_type_id, trip_id, event_date
-    FROM widget_events
-    WHERE trip_id IS NOT NULL AND event_date IS NOT NULL AND event_type_id IN (1, 2, 3, 4)
-),
-live_arr AS (
-    SELECT a.widget_id, a.trip_id, a.event_date
-    FROM ev AS a
-    WHERE a.event_type_id = 1
-      AND NOT EXISTS (
-        SELECT 1 FROM ev AS c
-        WHERE c.event_type_id = 2 AND c.widget_id = a.widget_id
-          AND c.trip_id = a.trip_id AND c.event_date > a.event_date)
-),
-live_dep AS (
-    SELECT a.widget_id, a.trip_id, a.event_date
-    FROM ev AS a
-    WHERE a.event_type_id = 3
-      AND NOT EXISTS (
-        SELECT 1 FROM ev AS c
-        WHERE c.event_type_id = 4 AND c.widget_id = a.widget_id
-          AND c.trip_id = a.trip_id AND c.event_date > a.event_date)
-),
-trips AS (SELECT DISTINCT widget_id, trip_id FROM ev),
-per_trip AS (
-    SELECT p.widget_id, p.trip_id,
-        (SELECT max(a.event_date) FROM live_arr AS a WHERE a.widget_id = p.widget_id AND a.trip_id = p.trip_id) AS arrival_date,
-        (SELECT max(d.event_date) FROM live_dep AS d WHERE d.widget_id = p.widget_id AND d.trip_id = p.trip_id) AS departure_date
-    FROM trips AS p
-)
 SELECT widget_id, count(*) AS trips_onsite, min(arrival_date) AS first_onsite_from
-FROM per_trip
+FROM trip_times
 WHERE arrival_date IS NOT NULL
   AND NOT (departure_date IS NOT NULL AND departure_date <= arrival_date)
   AND arrival_date < TIMESTAMP '2025-03-08 00:00:00'

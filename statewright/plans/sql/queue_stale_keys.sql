@@ -1,8 +1,3 @@
-WITH ev AS (
-    SELECT DISTINCT widget_id, event_type_id, trip_id, event_date
-    FROM widget_events
-    WHERE trip_id IS NOT NULL AND event_date IS NOT NULL AND event_type_id IN (1, 2, 3, 4)
-)
 SELECT q.widget_id, EXISTS (SELECT 1 FROM widget_events AS e WHERE e.widget_id = q.widget_id) AS has_any_row
 FROM refresh_queue AS q
-WHERE NOT EXISTS (SELECT 1 FROM ev WHERE ev.widget_id = q.widget_id)
+WHERE NOT EXISTS (SELECT 1 FROM valid_events WHERE valid_events.widget_id = q.widget_id)

@@ -1,57 +1,9 @@
-WITH ev AS (
-    SELECT DISTINCT widget_id, event_type_id, trip_id, event_date
-    FROM widget_events
-    WHERE trip_id IS NOT NULL AND event_date IS NOT NULL AND event_type_id IN (1, 2, 3, 4)
-),
-live_arr AS (
-    SELECT a.widget_id, a.trip_id, a.event_date
-    FROM ev AS a
-    WHERE a.event_type_id = 1
-      AND NOT EXISTS (
-        SELECT 1 FROM ev AS c
-        WHERE c.event_type_id = 2 AND c.widget_id = a.widget_id
-          AND c.trip_id = a.trip_id AND c.event_date > a.event_date)
-),
-live_dep AS (
-    SELECT a.widget_id, a.trip_id, a.event_date
-    FROM ev AS a
-    WHERE a.event_type_id = 3
-      AND NOT EXISTS (
-        SELECT 1 FROM ev AS c
-        WHERE c.event_type_id = 4 AND c.widget_id = a.widget_id
-          AND c.trip_id = a.trip_id AND c.event_date > a.event_date)
-),
-lw AS (SELECT widget_id, max(event_date) AS last_event_date FROM ev GROUP BY widget_id),
-la AS (SELECT widget_id, max(event_date) AS arrival_date FROM live_arr GROUP BY widget_id),
-lt AS (
-    SELECT l.widget_id, max(l.trip_id) AS last_trip_id, la.arrival_date
-    FROM live_arr AS l JOIN la ON l.widget_id = la.widget_id AND l.event_date = la.arrival_date
-    GROUP BY l.widget_id, la.arrival_date
-),
-state AS (
-    SELECT lw.widget_id, lt.last_trip_id, lw.last_event_date, lt.arrival_date,
-        (SELECT max(d.event_date) FROM live_dep AS d
-         WHERE d.widget_id = lt.widget_id AND d.trip_id = lt.last_trip_id) AS departure_date
-    FROM lw LEFT JOIN lt ON lt.widget_id = lw.widget_id
-)
-SELECT s.widget_id, 'missing' AS issue, CAST([] AS VARCHAR[]) AS differing
-FROM state AS s
-WHERE s.arrival_date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM widget_state AS t WHERE t.widget_id = s.widget_id)
-UNION ALL
-SELECT t.widget_id, 'no_events', CAST([] AS VARCHAR[])
-FROM widget_state AS t
-WHERE NOT EXISTS (SELECT 1 FROM state AS s WHERE s.widget_id = t.widget_id)
-UNION ALL
-SELECT t.widget_id, 'no_arrival', CAST([] AS VARCHAR[])
-FROM widget_state AS t JOIN state AS s ON s.widget_id = t.widget_id
-WHERE s.arrival_date IS NULL
-UNION ALL
-SELECT t.widget_id, 'differs',
-    list_filter([
-        CASE WHEN s.last_trip_id IS DISTINCT FROM t.last_trip_id THEN 'last_trip_id' END,
-        CASE WHEN s.last_event_date IS DISTINCT FROM t.last_event_date THEN 'last_event_date' END,
-        CASE WHEN s.arrival_date IS DISTINCT FROM t.arrival_date THEN 'arrival_date' END,
-        CASE WHEN s.departure_date IS DISTINCT FROM t.departure_date THEN 'departure_date' END
-    ], lambda x: x IS NOT NULL)
-FROM widget_state AS t JOIN state AS s ON s.widget_id = t.widget_id
-WHERE s.arrival_date IS NOT NULL AND (s.last_trip_id IS DISTINCT FROM t.last_trip_id OR s.last_event_date IS DISTINCT FROM t.last_event_date OR s.arrival_date IS DISTINCT FROM t.arrival_date OR s.departure_date IS DISTINCT FROM t.departure_date)
+SELECT widget_id, issue, if(issue = 'differs', list_filter([
+        if(s.last_trip_id IS DISTINCT FROM t.last_trip_id, 'last_trip_id', NULL),
+        if(s.last_event_date IS DISTINCT FROM t.last_event_date, 'last_event_date', NULL),
+        if(s.arrival_date IS DISTINCT FROM t.arrival_date, 'arrival_date', NULL),
+        if(s.departure_date IS DISTINCT FROM t.departure_date, 'departure_date', NULL)
+    ], lambda name: name IS NOT NULL), []) AS differing
+FROM (SELECT widget_id, CASE action WHEN 'insert' THEN 'missing' WHEN 'keep' THEN 'no_events' WHEN 'delete' THEN 'no_arrival' ELSE 'differs' END AS issue
+      FROM outcomes WHERE action <> 'unchanged')
+LEFT JOIN latest_state AS s USING (widget_id) LEFT JOIN widget_state AS t USING (widget_id)

@@ -1,65 +1,29 @@
-WITH runs(k, now_ts) AS (
-    VALUES
-        (1, TIMESTAMP '2025-03-25 00:00:00'),
-        (2, TIMESTAMP '2025-03-26 00:00:00'),
-        (3, TIMESTAMP '2025-03-27 00:00:00'),
-        (4, TIMESTAMP '2025-03-28 00:00:00'),
-        (5, TIMESTAMP '2025-03-29 00:00:00'),
-        (6, TIMESTAMP '2025-03-30 00:00:00'),
-        (7, TIMESTAMP '2025-03-31 00:00:00'),
-        (8, TIMESTAMP '2025-04-01 00:00:00')
-),
-bounds AS (
-    SELECT r.k, r.now_ts,
-        coalesce((SELECT p.now_ts FROM runs AS p WHERE p.k = r.k - 1), (SELECT CAST(substr(key_value, 1, 26) AS TIMESTAMP) FROM load_params WHERE key_name = 'WidgetLastLoadDate')) AS b
-    FROM runs AS r
-),
-vis AS (
-    SELECT DISTINCT widget_id, event_type_id, trip_id, event_date, recorded_at
-    FROM widget_events WHERE trip_id IS NOT NULL AND event_date IS NOT NULL AND event_type_id IN (1, 2, 3, 4)
+-- A widget's stored row is that of the last daily run that picked it, over the log known then.
+WITH runs AS (
+    SELECT run_at, lag(run_at, 1, (FROM bookmark)) OVER (ORDER BY run_at) AS loaded_until
+    FROM generate_series(TIMESTAMP '2025-03-25', TIMESTAMP '2025-04-01', INTERVAL 1 DAY) AS days(run_at)
 ),
+recorded AS (SELECT * FROM widget_events SEMI JOIN valid_events USING (widget_id, event_type_id, trip_id, event_date)),
 picked AS (
-    SELECT v.widget_id, max(r.k) AS k
-    FROM vis AS v JOIN bounds AS r ON v.recorded_at <= r.now_ts AND v.event_date > r.b
-    GROUP BY v.widget_id
-),
-evk AS (
-    SELECT DISTINCT p.widget_id, v.event_type_id, v.trip_id, v.event_date
-    FROM picked AS p
-    JOIN bounds AS r ON r.k = p.k
-    JOIN vis AS v ON v.widget_id = p.widget_id AND v.recorded_at <= r.now_ts
-),
-live_arr AS (
-    SELECT a.widget_id, a.trip_id, a.event_date
-    FROM evk AS a
-    WHERE a.event_type_id = 1
-      AND NOT EXISTS (
-        SELECT 1 FROM evk AS c
-        WHERE c.event_type_id = 2 AND c.widget_id = a.widget_id
-          AND c.trip_id = a.trip_id AND c.event_date > a.event_date)
+    SELECT widget_id, max(run_at) AS run_at
+    FROM recorded JOIN runs ON recorded_at <= run_at AND event_date > loaded_until
+    GROUP BY widget_id
 ),
-live_dep AS (
-    SELECT a.widget_id, a.trip_id, a.event_date
-    FROM evk AS a
-    WHERE a.event_type_id = 3
-      AND NOT EXISTS (
-        SELECT 1 FROM evk AS c
-        WHERE c.event_type_id = 4 AND c.widget_id = a.widget_id
-          AND c.trip_id = a.trip_id AND c.event_date > a.event_date)
+known AS (
+    SELECT DISTINCT widget_id, event_type_id, trip_id, event_date
+    FROM recorded JOIN picked USING (widget_id) WHERE recorded_at <= run_at
 ),
-lw AS (SELECT widget_id, max(event_date) AS last_event_date FROM evk GROUP BY widget_id),
-la AS (SELECT widget_id, max(event_date) AS arrival_date FROM live_arr GROUP BY widget_id),
-lt AS (
-    SELECT l.widget_id, max(l.trip_id) AS last_trip_id, la.arrival_date
-    FROM live_arr AS l JOIN la ON l.widget_id = la.widget_id AND l.event_date = la.arrival_date
-    GROUP BY l.widget_id, la.arrival_date
+judged AS (
+    SELECT *, event_type_id IN (1, 3) AND event_date >= coalesce(max(event_date) FILTER (event_type_id IN (2, 4)) OVER side, event_date) AS stands
+    FROM known
+    WINDOW side AS (PARTITION BY widget_id, trip_id, event_type_id > 2)
 ),
-state AS (
-    SELECT lw.widget_id, lt.last_trip_id, lw.last_event_date, lt.arrival_date,
-        (SELECT max(d.event_date) FROM live_dep AS d
-         WHERE d.widget_id = lt.widget_id AND d.trip_id = lt.last_trip_id) AS departure_date
-    FROM lw LEFT JOIN lt ON lt.widget_id = lw.widget_id
+arrivals AS (
+    SELECT widget_id, max({'at': event_date, 'trip': trip_id}) AS arrival FROM judged WHERE stands AND event_type_id = 1 GROUP BY widget_id
 )
-SELECT * FROM state WHERE arrival_date IS NOT NULL
+SELECT widget_id, arrival.trip AS last_trip_id, max(event_date) AS last_event_date, arrival.at AS arrival_date,
+    max(event_date) FILTER (stands AND event_type_id = 3 AND trip_id = arrival.trip) AS departure_date
+FROM judged JOIN arrivals USING (widget_id)
+GROUP BY widget_id, arrival
 UNION ALL
-SELECT t.* FROM widget_state AS t WHERE NOT EXISTS (SELECT 1 FROM picked AS p WHERE p.widget_id = t.widget_id)
+SELECT * FROM widget_state ANTI JOIN picked USING (widget_id)

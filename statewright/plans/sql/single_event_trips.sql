@@ -1,7 +1,2 @@
-WITH ev AS (
-    SELECT DISTINCT widget_id, event_type_id, trip_id, event_date
-    FROM widget_events
-    WHERE trip_id IS NOT NULL AND event_date IS NOT NULL AND event_type_id IN (1, 2, 3, 4)
-)
 SELECT widget_id, trip_id, min(event_type_id) AS event_type_id, min(event_date) AS event_date
-FROM ev GROUP BY widget_id, trip_id HAVING count(*) = 1
+FROM valid_events GROUP BY widget_id, trip_id HAVING count(*) = 1

@@ -1,15 +1 @@
-WITH ev AS (
-    SELECT DISTINCT widget_id, event_type_id, trip_id, event_date
-    FROM widget_events
-    WHERE trip_id IS NOT NULL AND event_date IS NOT NULL AND event_type_id IN (1, 2, 3, 4)
-),
-live_arr AS (
-    SELECT a.widget_id, a.trip_id, a.event_date
-    FROM ev AS a
-    WHERE a.event_type_id = 1
-      AND NOT EXISTS (
-        SELECT 1 FROM ev AS c
-        WHERE c.event_type_id = 2 AND c.widget_id = a.widget_id
-          AND c.trip_id = a.trip_id AND c.event_date > a.event_date)
-)
-SELECT widget_id, trip_id, event_date AS arrival_date FROM live_arr
+SELECT widget_id, trip_id, event_date AS arrival_date FROM judged_events WHERE stands AND event_type_id = 1
