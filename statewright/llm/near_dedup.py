@@ -127,6 +127,20 @@ def _linked_components(percent: int):
     return compare
 
 
+def _dealt(everyone: DataFrame, outside: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``block`` of members and a ``turn`` of outsiders, so that each
+    outsider meets every member of its ``main`` group once.  A member is copied once for
+    each ``BLOCK`` outsiders and an outsider once for each ``BLOCK`` members: a large group
+    beside a few outsiders is not multiplied."""
+    count = lambda df, name: df.groupBy("main").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias(name))
+    sizes = count(everyone, "blocks").join(count(outside, "turns"), "main")
+    one = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    stored = everyone.join(sizes, "main").withColumn("block", one("blocks")).withColumn("turn", each("turns"))
+    asked = outside.join(sizes, "main").withColumn("turn", one("turns")).withColumn("block", each("blocks"))
+    return stored, asked
+
+
 def _rest_of_buckets(work: Workspace, members: DataFrame, label: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between components that meet in a bucket but were not linked by its smallest
     member.  ``members`` has the buckets of three or more."""
@@ -137,12 +151,7 @@ def _rest_of_buckets(work: Workspace, members: DataFrame, label: DataFrame, sets
     known = label.unionByName(mains.select(F.col("main").alias("node"), F.col("main").alias("component"))).distinct()
     inside = known.join(mains, F.col("component") == F.col("main")).select("main", "node", "component")
     everyone = work.store(inside.unionByName(outside))
-    blocks = work.store(
-        everyone.groupBy("main").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    )
-    part = lambda n: F.pmod(F.xxhash64("node"), n)
-    stored = everyone.join(blocks, "main").withColumn("block", part(F.col("blocks"))).withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    asked = outside.join(blocks, "main").withColumn("turn", part(F.col("blocks"))).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    stored, asked = _dealt(everyone, outside)
     columns = [F.col(c).alias(c) for c in ("main", "block", "turn", "component", "items")]  # as columns of each side's own
     with_items = lambda df: df.join(sets, "node").select(*columns).groupBy("main", "block", "turn")
     return with_items(stored).cogroup(with_items(asked)).applyInPandas(_linked_components(percent), "a long, b long")

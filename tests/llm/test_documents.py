@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from statewright.llm import near_dedup
 from statewright.llm.components import components
 from statewright.llm.decontamination import PIECE_WORDS, benchmark_hits, contamination, cut_passages, drop_contaminated
 from statewright.llm.exact_dedup import drop_duplicates, duplicate_groups
 from statewright.llm.mixing import mixing_rates, with_rates
-from statewright.llm.near_dedup import drop_near_duplicates, near_duplicates, shingles
+from statewright.llm.near_dedup import _dealt, drop_near_duplicates, near_duplicates, shingles
 from statewright.llm.quality import fit_quality
 from statewright.llm.tables import Workspace
 from statewright.llm.toxicity import drop_toxic, fit_toxicity
@@ -95,6 +96,16 @@ def test_clashing_columns_keep_their_values(spark):
     assert [r.spans for r in drop_contaminated(docs, bench).collect()] == [6]
 
 
+def test_a_large_group_is_not_copied_for_an_outsider(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 10)
+    rows = lambda ids: spark.createDataFrame([(0, i, 0) for i in ids], "main long, node long, component long")
+    for outsiders, copies in ((1, 1), (25, 3)):
+        stored, asked = _dealt(rows(range(200)), rows(range(outsiders)))
+        assert (stored.count(), asked.count()) == (200 * copies, outsiders * 20)
+        met = stored.join(asked.withColumnRenamed("node", "other"), ["main", "block", "turn"]).select("node", "other")
+        assert met.count() == met.distinct().count() == 200 * outsiders
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(5)
     texts: list[str | None] = [None, "", " ", "one two", "One  two", "one two three"]
