@@ -2,7 +2,7 @@
 
 A streaming parser turns a page into lines: the text between two block-level tags, with the
 number of tags in it and the element that holds it.  Elements that never hold article text
-(menus, forms, scripts) are left out by their tag.  Others (adverts, sidebars, reader comments)
+(menus, scripts) are left out by their tag, and so are forms, unless the whole page lies in one.  Others (adverts, sidebars, reader comments)
 are left out by class, id or role, unless they are the article or hold most of the page's
 text: a wrapper is often named after a part that it contains.  The ratios of the remaining lines are smoothed with a Gaussian, and two-means clustering sets
 the threshold that separates content lines from the rest; long lines are content at any
@@ -26,7 +26,7 @@ from pyspark.sql.types import StringType
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without article text, and words of class, id or role that mark others as such.
-SKIPPED = frozenset("aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
+SKIPPED = frozenset("aside button canvas datalist dialog footer head iframe label legend menu nav noscript object script select style svg template textarea title".split())
 MARKS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "disclaimer disqus dialog footer gdpr masthead menu modal nav navbar navigation newsletter notice notices overlay pagination popup promo promoted "
@@ -161,6 +161,27 @@ def _threshold(values: list[float]) -> float:
     return (low + high) / 2
 
 
+def _leave_out_forms(page: _Lines) -> None:
+    """Drop the lines inside forms.  A form around the page's article, or around most of the
+    text of a page that marks none, is the page itself and stays."""
+    n, parents, tags = len(page.parents), page.parents, page.tags_of
+    if "form" not in tags:
+        return
+    text, prose, articles = [0] * n, [0] * n, [0] * n
+    for e, line, inner in page.lines:
+        text[e] += len(line)
+        prose[e] += len(line) >= SENTENCE * max(1, inner)
+    for e in range(n - 1, 0, -1):
+        articles[e] += tags[e] in ("article", "main") and text[e] > 0
+        for sums in (text, prose, articles):
+            sums[parents[e]] += sums[e]
+    left_out = [False] * n
+    for e in range(1, n):
+        whole = articles[e] == articles[0] if articles[0] else prose[e] > 0 and text[e] >= WHOLE * text[0]
+        left_out[e] = left_out[parents[e]] or tags[e] == "form" and not whole
+    page.lines = [line for line in page.lines if not left_out[line[0]]]
+
+
 def _without_parts(page: _Lines) -> list[list]:
     """The lines outside elements that are left out for their names."""
     parents, tags, marks = page.parents, page.tags_of, page.marks
@@ -207,6 +228,7 @@ def main_text(html: str | None) -> str:
     page = _Lines()
     page.feed(html)
     page.close()
+    _leave_out_forms(page)
     lines = _without_parts(page)
     if not lines:
         return ""

@@ -23,6 +23,16 @@ from pyspark.sql.types import LongType
 #: Words whose counts a Python worker remembers before it starts anew; bounds its memory.
 REMEMBERED_WORDS = 500_000
 REMEMBERED_LENGTH = 64
+#: Code points that ``regex`` takes for letters or digits, but not the tokenizer library, whose
+#: tables are those of Unicode 16.
+NEWER_LETTERS = (
+    "558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF "
+    "10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 "
+    "16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 "
+    "191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE "
+    "1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 "
+    "3D000-3FC3F"
+)
 
 
 def byte_letters() -> list[str]:
@@ -33,6 +43,19 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(spare)) for b in range(256)]
 
 
+def newer_letters() -> set[str]:
+    ends = ([int(end, 16) for end in part.split("-")] for part in NEWER_LETTERS.split())
+    return {chr(c) for first, *last in ends for c in range(first, (last or [first])[0] + 1)}
+
+
+def without_letters(pattern: str, letters: set[str]) -> regex.Pattern:
+    """A pattern of words in which ``letters`` count neither as letters nor as digits."""
+    left_out = "".join(f"\\U{ord(c):08X}" for c in sorted(letters))
+    for kind in (r"\p{L}", r"\p{N}"):
+        pattern = pattern.replace(kind, f"[{kind}--[{left_out}]]")
+    return regex.compile(pattern, regex.VERSION1)
+
+
 class _Remembered(dict):
     def __init__(self, count):
         super().__init__()
@@ -55,7 +78,9 @@ class TokenCounter:
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
         self.word_end = model.get("end_of_word_suffix") or ""
         split = next(p for p in vocabulary["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.words = regex.compile(split["pattern"]["Regex"]).findall
+        self.pattern = split["pattern"]["Regex"]
+        self.words = regex.compile(self.pattern).findall
+        self.newer = newer_letters()
         special = [t["content"] for t in vocabulary["added_tokens"]]
         self.specials = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.letters = byte_letters()
@@ -94,9 +119,13 @@ class TokenCounter:
         parts = self.specials.split(text) if found else [text]
         total = len(found)
         for part in parts:
+            words = self.words
             if not part.isascii():
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")  # no final sigma
-            total += sum(map(self.seen.__getitem__, self.words(part.lower())))
+                part = part.replace("\ua7cb", "\u0264").replace("\ua7dc", "\u019b")  # small letters since Unicode 16
+                if not self.newer.isdisjoint(part):
+                    words = without_letters(self.pattern, self.newer.intersection(part)).findall
+            total += sum(map(self.seen.__getitem__, words(part.lower())))
         return total
 
 

@@ -37,6 +37,24 @@ def test_main_text_in_a_wrapper_named_after_a_part(tag, names):
     assert main_text(around) == ARTICLE
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_of_a_page_inside_one_form(tag):
+    page = PAGE.replace("<form>Your name <input></form>", "<label>Your name <input></label>").replace("article>", f"{tag}>")
+    assert main_text(page.replace("<body>", '<body><form method="post">').replace("</body>", "</form></body>")) == ARTICLE
+    terms = "By sending this form you agree that we keep your name and address for as long as the law allows. " * 2
+    assert main_text(PAGE.replace("article>", f"{tag}>").replace("Your name", terms)) == ARTICLE
+
+
+def test_main_text_found_by_the_ratio_of_text_to_tags_alone(monkeypatch):
+    teasers = "".join(f"<div>Story {k} that other readers liked</div>" for k in range(30))
+    text = "<p>" + "A sentence of the article without any tag in it. " * 5 + "</p>"
+    page = f"<body><div>{teasers}</div><div>{text * 6}</div><div>{teasers}</div></body>"
+    article = " ".join(["A sentence of the article without any tag in it."] * 30)
+    assert main_text(page) == article
+    monkeypatch.setattr("statewright.llm.main_text._threshold", lambda ratios: 0)
+    assert main_text(page) != article
+
+
 def test_main_text_without_comments_longer_than_the_article():
     comment = "<p>A reader's comment that is at least as long as any paragraph of the article above.</p>"
     long = PAGE.replace(comment, 20 * comment)
@@ -68,6 +86,7 @@ def vocabulary():
 
 TEXTS = [
     "", "   ", "Hello, world! It's 2024 and they'll see.", "naïve CAFÉ ΣΑΣ İstanbul", "a" * 3000, "<|endoftext|>one<|endoftext|>", "日本語 emoji 🙂🙂", "x́ é\n\ttab",
+    "letters of newer Unicode: a\u0558b р\u0558 \ua7cb\ua7dc \U00032808\U0003285c",
 ]
 
 
