@@ -157,6 +157,14 @@ def _rest_of_buckets(work: Workspace, members: DataFrame, label: DataFrame, sets
     return with_items(stored).cogroup(with_items(asked)).applyInPandas(_linked_components(percent), "a long, b long")
 
 
+def _joined(label: DataFrame, merged: DataFrame) -> DataFrame:
+    """Each node's component after ``merged`` has joined some of the components; documents that
+    were alone until then are only in ``merged``."""
+    target = merged.select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    moved = label.join(target, "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
+    return moved.unionByName(merged.join(label, "node", "left_anti"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -186,7 +194,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
     label = components(work, links)
     more = work.store(_rest_of_buckets(work, members.where("members > 2").select("key", "node"), label, sets, percent))
     if not more.isEmpty():
-        label = components(work, links.unionByName(more))
+        label = work.store(_joined(label, components(work, more)))
 
     found = work.store(nodes.join(label, "node", "left").select("set", F.coalesce("component", "node").alias("component")))
     component = F.coalesce("component", "doc_id")
