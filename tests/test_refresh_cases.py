@@ -188,6 +188,33 @@ def test_batched_drain_equals_single_drain(spark, store):
     assert spark_bag(store.state.read()) == batched
 
 
+def test_batched_drain_writes_only_each_batch_and_survives_a_stop(spark, store, monkeypatch):
+    keys = [1, 2, 3, 4, 5, 9, 10, 15]
+    queueing.enqueue(store, spark.createDataFrame([(k,) for k in keys], "widget_id long"))
+    change, merged = queueing.change_state, []
+
+    def stop_at_third(*args):
+        if len(merged) == 2:
+            raise InterruptedError
+        merged.append(change(*args))
+
+    monkeypatch.setattr(queueing, "change_state", stop_at_third)
+    with pytest.raises(InterruptedError):
+        queueing.drain_in_batches(store, batch_size=2)
+    written = [store.state.read_commit(c.version) for c in store.state.commits() if c.kind == "change"]
+    assert [{r.widget_id for r in rows.collect()} for rows in written] == [{1, 2}, {3, 4}]
+    assert {r.widget_id for r in store.queue.read().collect()} == {5, 9, 10, 15}
+    queueing.enqueue(store, spark.createDataFrame([(1,), (5,)], "widget_id long"))  # 1 is queued anew
+    assert sorted(r.widget_id for r in store.queue.read().collect()) == [1, 5, 9, 10, 15]
+    monkeypatch.setattr(queueing, "change_state", change)
+    queueing.drain_in_batches(store, batch_size=2)
+    assert store.queue.read().count() == 0
+    queued = F.col("widget_id").isin(keys)
+    resumed = spark_bag(store.state.read().where(queued))
+    refresh.merge_picked(store)
+    assert spark_bag(store.state.read().where(queued)) == resumed
+
+
 def test_stored_count_equals_live_count_after_reload(store):
     refresh.refresh_full(store)
     live = derive.widget_state(store.log.read(), ties="all").where(is_onsite()).count()
