@@ -1,4 +1,4 @@
-"""A widget's state at every moment of a clock, in one pass over all moments.
+"""A widget's state at every moment of a clock.
 
 The clock is the time at which events happened, or the time at which their rows reached the
 log.  As it moves on, a trip goes through versions, each valid until the trip's next.  The
@@ -6,7 +6,12 @@ widget's state at a moment comes from the valid version with the latest live arr
 version may be old, as a cancellation can bring an earlier trip back, so no running maximum
 finds it.
 
-All versions are numbered in the order of widget and clock, and each is valid for a range of
+Few versions are ever brought back from, though.  A version *lasts* if its trip never has an
+earlier live arrival again: whatever replaces it is greater, so it can stay in a running
+maximum for good.  Only versions that do not last must be dropped when they end.  So for most
+widgets, windows over the widget's own rows do it all, and the log is shuffled once.
+
+A busy widget's rows would not fit one task.  All its versions are numbered in the order of the clock, and each is valid for a range of
 numbers.  A range is cut into aligned blocks of 1, 2, 4, ... numbers, at most two of each
 size, and every block keeps the greatest version covering it.  A moment then looks up the
 blocks that contain its number, one of each size.  Every step is an equi-join or a combinable
@@ -27,6 +32,11 @@ from statewright.session import checkpoint_root
 from statewright.spec import WIDGETS, EventLogSpec
 
 
+# A widget with more events than this is spread over tasks.  Up to it, a moment may look at all
+# earlier versions of its widget that do not last.
+BUSY = 256
+
+
 def numbered(df: DataFrame, *order: str) -> DataFrame:
     """``df`` with ``pos``, each row's number in the order of the given columns, from 0 on.
 
@@ -80,6 +90,47 @@ def state_over_time(log: DataFrame, clock: str, spec: EventLogSpec = WIDGETS) ->
     change (NULL for the last).  With ``clock`` set to the event time, a moment's state comes
     from the events up to it; with the time of recording, from the rows recorded up to it.
     Ties go to the highest trip, and rows of one moment take effect together."""
+    events = valid_events(log, spec).where(F.col(spec.entity).isNotNull())
+    checkpoint_root(log.sparkSession)
+    busy = events.groupBy(spec.entity).count().where(F.col("count") > BUSY).select(spec.entity).checkpoint()
+    if busy.isEmpty():
+        return states_by_widget(events, clock, spec)
+    busy = F.broadcast(busy)
+    others = states_by_widget(events.join(busy, spec.entity, "left_anti"), clock, spec)
+    return others.unionByName(states_by_number(events.join(busy, spec.entity, "left_semi"), clock, spec))
+
+
+def states_by_widget(log: DataFrame, clock: str, spec: EventLogSpec = WIDGETS) -> DataFrame:
+    """:func:`state_over_time` with all rows of a widget in one task."""
+    arrival, moment = F.col(spec.arrival), F.col("moment")
+    trip = Window.partitionBy(spec.entity, spec.trip)
+    # The trip's earliest live arrival from here on; none at all counts as the earliest.
+    later = trip.orderBy(F.desc("moment")).rowsBetween(Window.unboundedPreceding, -1)
+    lasts = (F.count("*").over(later) == F.count(arrival).over(later)) & F.coalesce(F.min(arrival).over(later) >= arrival, F.lit(True))
+    versions = trip_versions(log.repartition(spec.entity), clock, spec).withColumns({"_lasts": lasts, "_end": F.lag("moment").over(trip.orderBy(F.desc("moment")))})
+    # A trip's versions with the same arrival are ordered by their moments.
+    version = F.struct(spec.arrival, spec.trip, "moment", spec.departure)
+    # This frame includes all rows of the moment.
+    so_far = Window.partitionBy(spec.entity).orderBy("moment").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = versions.select(
+        spec.entity, "moment", F.max(spec.last_event).over(so_far).alias(spec.last_event),
+        F.max(F.when(arrival.isNotNull() & F.col("_lasts"), version)).over(so_far).alias("_lasting"),
+        F.collect_list(F.when(arrival.isNotNull() & ~F.col("_lasts"), F.struct(version.alias("version"), "_end"))).over(so_far).alias("_ending"),
+    )
+    valid = F.filter("_ending", lambda v: v["_end"] > moment)
+    live = F.greatest("_lasting", F.array_max(F.transform(valid, lambda v: v["version"])))
+    states = found.withColumn("_live", live).select(
+        spec.entity, "moment", F.col(f"_live.{spec.trip}").alias(spec.last_trip), spec.last_event,
+        F.col(f"_live.{spec.arrival}").alias(spec.arrival), F.col(f"_live.{spec.departure}").alias(spec.departure),
+    )
+    in_order = Window.partitionBy(spec.entity).orderBy("moment")
+    before = states.withColumns({"_before": F.lag("moment").over(in_order), **{f"_{c}": F.lag(c).over(in_order) for c in spec.state_values}})
+    changes = before.where(F.col("_before").isNull() | any_differs([(F.col(c), F.col(f"_{c}")) for c in spec.state_values]))
+    return changes.select(spec.entity, "moment", F.lead("moment").over(in_order).alias("until"), *spec.state_values)
+
+
+def states_by_number(log: DataFrame, clock: str, spec: EventLogSpec = WIDGETS) -> DataFrame:
+    """:func:`state_over_time` with the rows of each widget spread over all tasks."""
     versions = numbered(trip_versions(log, clock, spec), spec.entity, "moment", spec.trip)
     widgets = versions.groupBy(spec.entity).agg((F.max("pos") + 1).alias("_end"), F.count("*").alias("span"))
     placed = versions.join(widgets, spec.entity)

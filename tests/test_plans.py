@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from helpers import events_df, spark_bag
+from test_derivation_cases import CASES
 
-from statewright.operators import derive
+from statewright.operators import derive, timeline
 from statewright.plans import derivation, maintenance
 from statewright.plans.catalog import JOBS
 from statewright.plans.common import tables
@@ -98,3 +100,8 @@ def test_busy_widget_is_split_in_narrow_refreshes(spark, data_dir, scratch, comp
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert "skew=true" in text
     assert re.search(r"hashpartitioning\(widget_id#\d+L?, trip_id", text)
+
+
+def test_state_over_time_shuffles_the_log_once(spark):
+    text = plan(timeline.state_over_time(events_df(spark, CASES), "recorded_at"))
+    assert text.count("Exchange") == 1, text
