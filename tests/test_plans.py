@@ -105,3 +105,16 @@ def test_busy_widget_is_split_in_narrow_refreshes(spark, data_dir, scratch, comp
 def test_state_over_time_shuffles_the_log_once(spark):
     text = plan(timeline.state_over_time(events_df(spark, CASES), "recorded_at"))
     assert text.count("Exchange") == 1, text
+
+
+@pytest.mark.parametrize("clock", ["recorded_at", "event_date"])
+def test_a_widget_has_the_same_states_spread_or_not(spark, clock):
+    # Made up for the test: cancellations that bring older trips back, at shared moments.
+    rows = spark.range(600).selectExpr(
+        "id % 20 AS widget_id", "CAST(1 + abs(hash(id)) % 4 AS smallint) AS event_type_id", "CAST(abs(hash(id, 1)) % 4 AS int) AS trip_id",
+        "timestamp_ntz'2025-02-01' + make_interval(0, 0, 0, 0, 0, abs(hash(id, 2)) % 30) AS event_date",
+        "timestamp_ntz'2025-02-01' + make_interval(0, 0, 0, 0, 0, abs(hash(id, 3)) % 30) AS recorded_at",
+    )
+    alone = spark_bag(timeline.states_by_widget(rows, clock))
+    assert alone == spark_bag(timeline.states_by_number(rows, clock))
+    assert len(alone) > 100
