@@ -72,9 +72,16 @@ def bulk_load_lines(
 
 
 def new_entries(batch: DataFrame, event_types: DataFrame, existing: DataFrame, spec: EventLogSpec = WIDGETS) -> Validated:
-    """Entries of ``batch`` that ``existing`` lacks (valid), and the batch's bad rows."""
+    """Entries of ``batch`` that ``existing`` lacks (valid), and the batch's bad rows.
+
+    Equal entries have equal times, so only the existing rows between the batch's first and last
+    event are compared.  The bounds reach the Parquet scan."""
     checked = validate(batch, event_types, spec)
-    fresh = collapse(checked.valid, spec).join(existing.select(*spec.log_key), spec.log_key, "left_anti")
+    time = F.col(spec.event_time)
+    # As text, which holds times that Python's datetime cannot.
+    first, last = batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    near = existing.where(time.between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
+    fresh = collapse(checked.valid, spec).join(near.select(*spec.log_key), spec.log_key, "left_anti")
     return Validated(fresh, checked.invalid)
 
 

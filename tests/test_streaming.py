@@ -1,5 +1,7 @@
 """Stream jobs over small event files written by the test, one folder per arrival."""
 
+import re
+
 import pytest
 from helpers import events_df, seeded_store, spark_bag, write_tables
 from pyspark.sql import functions as F
@@ -144,3 +146,14 @@ def test_stream_validate_equals_bulk_load(spark, scratch):
     result = streams.stream_validate_events(spark, f"{scratch}/landing/piece-*", types, target, rejected, run)
     assert spark_bag(result) == spark_bag(ingest.collapse(ingest.validate(feed, types).valid))
     assert rejected.read().count() == 2
+
+
+def test_a_batch_is_compared_only_with_entries_of_its_own_times(spark, scratch):
+    types = spark.createDataFrame([(i, f"T{i}", f"type {i}") for i in (1, 2, 3, 4)], "event_type_id smallint, event_type_code string, event_type_desc string")
+    events_df(spark, {1: "A1@10 L1@20", 2: "A1@30 L1@99"}).write.parquet(f"{scratch}/log")
+    existing = spark.read.parquet(f"{scratch}/log")
+    fresh = ingest.new_entries(events_df(spark, {1: "L1@20 A2@30", 2: "A1@30"}), types, existing).valid
+    text = fresh._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"event_date#\d+ >= 2025-02-01 00:20:00", text) and re.search(r"event_date#\d+ <= 2025-02-01 00:30:00", text), text
+    assert spark_bag(fresh) == spark_bag(events_df(spark, {1: "A2@30"}))
+    assert ingest.new_entries(existing.limit(0), types, existing).valid.isEmpty()
