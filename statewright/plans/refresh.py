@@ -280,10 +280,13 @@ def fold_and_refresh(store: WidgetStore, maxima: DataFrame) -> tuple[DataFrame,
     late and repeated events need no special care.  After a stop at any point the same batch
     can be applied again.  Returns the summary as ``fold_trips`` does, and the outcome."""
     summary, picked = fold_trips(store, maxima)
-    trips = store.trips.rows(store.trips.touched(picked)).join(picked, S.entity, "left_semi")
-    source = derive.widget_state_from_trips(derive.trip_state_from_maxima(trips))
+    trips = store.trips.rows(store.trips.touched(picked))
+    # Combined per widget first, a busy widget's trips never meet in one task of the join.
+    derived = derive.widget_state_from_trips(derive.trip_state_from_maxima(trips))
+    source = derived.join(picked, S.entity, "left_semi")
     buckets = store.state.touched(picked)
-    return summary, _write_buckets(store, apply_derived(store.state.read(buckets), source, picked), buckets)
+    # The other widgets' rows are written again with their buckets, so the merge keeps them itself.
+    return summary, _write_buckets(store, merge.classify(store.state.read(buckets), source), buckets)
 
 
 def advance_bookmark(store: WidgetStore, now: TimeLike, key: str = LAST_LOAD) -> None:

@@ -2,12 +2,12 @@
 
 Old trips can matter again at any time (one cancellation can expose a trip of any
 age), so no watermark could ever evict state safely.  What matters of a trip is only the
-latest time of each event type, and Spark keeps these four times per trip in the stream's
-own state, which grows with the number of trips.  On a cluster, let the RocksDB state store
-hold it (``spark.sql.streaming.stateStore.providerClass``).
+latest time of each event type.  The store's trip summary keeps these four times per trip, and
+it is the streams' only state: the same times in a streaming aggregation would be held twice,
+all of them in the executors' memory.
 
-Each micro-batch delivers the trips it touched, in update mode.  ``foreachBatch`` folds them
-into the store's trip summary and derives their widgets from it.  No event is read twice.
+``foreachBatch`` reduces each micro-batch to its trips' latest times, folds them into the
+summary and derives their widgets from it.  No event is read twice.
 
 ``foreachBatch`` delivers a batch at least once: after a stop, the last batch can be
 replayed.  Folding latest times again changes nothing; other writes made for a batch are
@@ -64,17 +64,13 @@ def run_stream(
     run: StreamRun,
     handle: Callable[[DataFrame, int], None],
     name: str,
-    aggregate: Callable[[DataFrame], DataFrame] | None = None,
 ):
-    """Run ``handle`` on each micro-batch: its events, or what they changed in ``aggregate``
-    of all events so far.  With ``available_now`` the call returns
+    """Run ``handle`` on the events of each micro-batch.  With ``available_now`` the call returns
     once every file present at the start has been processed; otherwise it returns the
     running query."""
-    stream = event_stream(spark, source, run.files_per_batch)
     writer = (
-        (aggregate(stream) if aggregate else stream)
+        event_stream(spark, source, run.files_per_batch)
         .writeStream.queryName(name)
-        .outputMode("update")
         .option("checkpointLocation", run.checkpoint)
         .foreachBatch(handle)
     )
@@ -86,7 +82,7 @@ def run_stream(
 
 
 def refresh_batch(store: WidgetStore, maxima: DataFrame) -> MergeOutcome:
-    """Apply one micro-batch: fold the trips' latest times into the store's trip summary and
+    """Apply one micro-batch: fold its trips' latest times into the store's trip summary and
     merge the widgets they belong to into the state."""
     return refresh.fold_and_refresh(store, maxima)[1]
 
@@ -94,7 +90,7 @@ def refresh_batch(store: WidgetStore, maxima: DataFrame) -> MergeOutcome:
 def stream_refresh(spark: SparkSession, source: str, store: WidgetStore, run: StreamRun) -> DataFrame:
     """Keep ``store``'s state current as event files arrive under ``source``; returns
     the stored state once the available files are processed."""
-    run_stream(spark, source, run, lambda df, _: refresh_batch(store, df), "stream_refresh", derive.trip_maxima)
+    run_stream(spark, source, run, lambda df, _: refresh_batch(store, derive.trip_maxima(df)), "stream_refresh")
     return store.state.read()
 
 
@@ -105,14 +101,14 @@ def stream_onsite_count(spark: SparkSession, source: str, store: WidgetStore, co
 
     def handle(df: DataFrame, batch_id: int) -> None:
         token = f"batch={batch_id}"
-        refresh_batch(store, df)
+        refresh_batch(store, derive.trip_maxima(df))
         if counts.has_token(token):
             return
         onsite = store.state.read().where(is_onsite()).count()
         row = spark.createDataFrame([(batch_id, onsite)], COUNT_SCHEMA)
         counts.append(row, token=token)
 
-    run_stream(spark, source, run, handle, "stream_onsite_count", derive.trip_maxima)
+    run_stream(spark, source, run, handle, "stream_onsite_count")
     latest = counts.read().agg(F.max_by("onsite", "batch_id").alias("onsite"))
     return latest.select(F.coalesce(F.col("onsite"), F.lit(0)).cast("bigint").alias("onsite"))
 

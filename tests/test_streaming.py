@@ -1,6 +1,7 @@
 """Stream jobs over small event files written by the test, one folder per arrival."""
 
 import re
+from pathlib import Path
 
 import pytest
 from helpers import events_df, seeded_store, spark_bag, write_tables
@@ -83,6 +84,14 @@ def test_stream_refresh_keeps_no_log(spark, scratch):
     assert spark_bag(store.trips.rows().drop("changed")) == spark_bag(derive.trip_maxima(log))
 
 
+def test_stream_refresh_keeps_latest_times_only_in_the_summary(spark, scratch):
+    log, _, store = setup(spark, scratch)
+    land(log, f"{scratch}/landing", 1)
+    streams.stream_refresh(spark, f"{scratch}/landing/piece-*", store, streams.StreamRun(checkpoint=f"{scratch}/progress"))
+    progress = {p.name for p in Path(f"{scratch}/progress".removeprefix("file:")).iterdir()}
+    assert "commits" in progress and "state" not in progress
+
+
 def test_stream_onsite_count(spark, scratch):
     log = events_df(spark, CASES)
     land(log, f"{scratch}/landing", 4)
