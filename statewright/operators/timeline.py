@@ -11,12 +11,12 @@ earlier live arrival again: whatever replaces it is greater, so it can stay in a
 maximum for good.  Only versions that do not last must be dropped when they end.  So for most
 widgets, windows over the widget's own rows do it all, and the log is shuffled once.
 
-A busy widget's rows would not fit one task.  All its versions are numbered in the order of the clock, and each is valid for a range of
-numbers.  A range is cut into aligned blocks of 1, 2, 4, ... numbers, at most two of each
-size, and every block keeps the greatest version covering it.  A moment then looks up the
-blocks that contain its number, one of each size.  Every step is an equi-join or a combinable
-aggregate on block keys, so the work of a busy widget spreads over all tasks and grows with
-n log n.
+A busy widget's rows would not fit one task.  All its versions are numbered in the order of the
+clock.  Those that last enter running maxima, taken within runs of numbers and over whole runs.
+Each of the others is valid for a range of numbers, which is cut into aligned blocks of
+1, 8, 64, ... numbers, and every block keeps the greatest version covering it.  A moment then
+looks up the blocks that contain its number, one of each size.  So the work of a busy widget
+spreads over all tasks, and only the narrow look-ups grow with n log n.
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ from statewright.spec import WIDGETS, EventLogSpec
 # earlier versions of its widget that do not last.
 BUSY = 256
 
+# A busy widget's running maxima are taken within runs of 2^12 versions, then over the runs.
+RUN_BITS = 12
+
 
 def numbered(df: DataFrame, *order: str) -> DataFrame:
     """``df`` with ``pos``, each row's number in the order of the given columns, from 0 on.
@@ -64,25 +67,34 @@ def trip_versions(log: DataFrame, clock: str, spec: EventLogSpec = WIDGETS) -> D
     return trip_state_from_maxima(running, spec, "moment")
 
 
-def greatest_covering(ranges: DataFrame, points: DataFrame, *values: str) -> DataFrame:
-    """``points`` (pos, span) with the greatest of each value over the ``ranges`` (lo, hi, values)
+def greatest_covering(ranges: DataFrame, points: DataFrame, value: str) -> DataFrame:
+    """``points`` (pos, span) with the greatest ``value`` over the ``ranges`` (lo, hi, value)
     that contain their ``pos``.  No range around a point is longer than its ``span``."""
     def block_levels(n: Column) -> Column:
-        """One row for each size of block that fits into ``n`` numbers."""
-        return F.explode(F.sequence(F.lit(0), F.length(F.bin(n)) - 1)).alias("level")
+        """One row for each size of block that fits into ``n`` numbers; a size is 8 times the last."""
+        return F.explode(F.sequence(F.lit(0), F.floor((F.length(F.bin(n)) - 1) / 3).cast("int"))).alias("level")
+
+    def numbers(first: str, end: str) -> str:
+        return f"IF({first} < {end}, sequence({first}, {end} - 1), array())"
 
     levels = ranges.select("*", block_levels(F.col("hi") - F.col("lo")))
-    first, end = F.expr("-shiftright(-lo, level)"), F.expr("shiftright(hi, level)")
-    edges = levels.withColumns({"_first": first, "_end": end}).where("_first < _end")
-    left = F.when(F.col("_first") % 2 == 1, F.col("_first"))
-    right = F.when(F.col("_end") % 2 == 1, F.col("_end") - 1)
-    blocks = edges.select("level", F.explode(F.array_compact(F.array(left, right))).alias("block"), *values)
-    greatest = blocks.groupBy("level", "block").agg(*[F.max(v).alias(v) for v in values])
-    around = points.select("pos", block_levels(F.col("span"))).withColumn("block", F.expr("shiftright(pos, level)"))
-    found = around.join(greatest, ["level", "block"]).groupBy("pos").agg(*[F.max(v).alias(v) for v in values])
+    edges = levels.withColumns({"_first": F.expr("-shiftright(-lo, 3 * level)"), "_end": F.expr("shiftright(hi, 3 * level)")}).where("_first < _end")
+    # Of each size, only the blocks outside those of the next size.
+    inner = edges.withColumns({"_from": F.expr("8 * -shiftright(-_first, 3)"), "_to": F.expr("8 * shiftright(_end, 3)")})
+    outside = F.expr(f"IF(_from < _to, concat({numbers('_first', '_from')}, {numbers('_to', '_end')}), {numbers('_first', '_end')})")
+    greatest = inner.select("level", F.explode(outside).alias("block"), value).groupBy("level", "block").agg(F.max(value).alias(value))
+    around = points.select("pos", block_levels(F.col("span"))).withColumn("block", F.expr("shiftright(pos, 3 * level)"))
+    found = around.join(greatest, ["level", "block"]).groupBy("pos").agg(F.max(value).alias(value))
     return points.join(found, "pos", "left")
 
 
+def lasts(spec: EventLogSpec = WIDGETS) -> Column:
+    """True for a trip's version if no later one of the trip has an earlier live arrival, or none."""
+    later = Window.partitionBy(spec.entity, spec.trip).orderBy(F.desc("moment")).rowsBetween(Window.unboundedPreceding, -1)
+    arrival = F.col(spec.arrival)
+    return (F.count("*").over(later) == F.count(arrival).over(later)) & F.coalesce(F.min(arrival).over(later) >= arrival, F.lit(True))
+
+
 def state_over_time(log: DataFrame, clock: str, spec: EventLogSpec = WIDGETS) -> DataFrame:
     """Each widget's state from every moment at which its state changes, as the log showed it then.
 
@@ -104,10 +116,7 @@ def states_by_widget(log: DataFrame, clock: str, spec: EventLogSpec = WIDGETS) -
     """:func:`state_over_time` with all rows of a widget in one task."""
     arrival, moment = F.col(spec.arrival), F.col("moment")
     trip = Window.partitionBy(spec.entity, spec.trip)
-    # The trip's earliest live arrival from here on; none at all counts as the earliest.
-    later = trip.orderBy(F.desc("moment")).rowsBetween(Window.unboundedPreceding, -1)
-    lasts = (F.count("*").over(later) == F.count(arrival).over(later)) & F.coalesce(F.min(arrival).over(later) >= arrival, F.lit(True))
-    versions = trip_versions(log.repartition(spec.entity), clock, spec).withColumns({"_lasts": lasts, "_end": F.lag("moment").over(trip.orderBy(F.desc("moment")))})
+    versions = trip_versions(log.repartition(spec.entity), clock, spec).withColumns({"_lasts": lasts(spec), "_end": F.lag("moment").over(trip.orderBy(F.desc("moment")))})
     # A trip's versions with the same arrival are ordered by their moments.
     version = F.struct(spec.arrival, spec.trip, "moment", spec.departure)
     # This frame includes all rows of the moment.
@@ -131,18 +140,26 @@ def states_by_widget(log: DataFrame, clock: str, spec: EventLogSpec = WIDGETS) -
 
 def states_by_number(log: DataFrame, clock: str, spec: EventLogSpec = WIDGETS) -> DataFrame:
     """:func:`state_over_time` with the rows of each widget spread over all tasks."""
-    versions = numbered(trip_versions(log, clock, spec), spec.entity, "moment", spec.trip)
+    versions = numbered(trip_versions(log, clock, spec).withColumn("_lasts", lasts(spec)), spec.entity, "moment", spec.trip)
     widgets = versions.groupBy(spec.entity).agg((F.max("pos") + 1).alias("_end"), F.count("*").alias("span"))
-    placed = versions.join(widgets, spec.entity)
-    following = F.lead("pos").over(Window.partitionBy(spec.entity, spec.trip).orderBy("pos"))
-    live = F.when(F.col(spec.arrival).isNotNull(), F.struct(spec.arrival, spec.trip, spec.departure)).alias("live")
-    trips = placed.select(F.col("pos").alias("lo"), F.coalesce(following, F.col("_end")).alias("hi"), live, F.lit(None).cast("timestamp_ntz").alias("last"))
-    events = placed.select(F.col("pos").alias("lo"), F.col("_end").alias("hi"), F.lit(None).cast(trips.schema["live"].dataType).alias("live"), F.col(spec.last_event).alias("last"))
+    live = F.when(F.col(spec.arrival).isNotNull(), F.struct(spec.arrival, spec.trip, "moment", spec.departure))
+    placed = versions.join(widgets, spec.entity).withColumns({"live": live, "_run": F.expr(f"shiftright(pos, {RUN_BITS})")})
+    # What lasts enters running maxima, within runs of numbers and over whole runs.
+    maxima = {"_lasting": F.when(F.col("_lasts"), F.col("live")), "_last": F.col(spec.last_event)}
+    so_far = Window.partitionBy(spec.entity, "_run").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(spec.entity).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    running = placed.select(spec.entity, "moment", "span", "pos", "_run", *[F.max(v).over(so_far).alias(c) for c, v in maxima.items()])
+    runs = placed.groupBy(spec.entity, "_run").agg(*[F.max(v).alias(c) for c, v in maxima.items()])
+    before = runs.select(spec.entity, "_run", *[F.max(c).over(earlier).alias(f"{c}_before") for c in maxima])
     # The last version of a moment sees all that took effect at it.
-    moments = placed.groupBy(spec.entity, "moment", "span").agg(F.max("pos").alias("pos"))
-    found = greatest_covering(trips.where("live IS NOT NULL").unionByName(events), moments, "live", "last")
-    states = numbered(found.select(
-        spec.entity, "moment", F.col(f"live.{spec.trip}").alias(spec.last_trip), F.col("last").alias(spec.last_event),
+    moments = running.join(before, [spec.entity, "_run"]).groupBy(spec.entity, "moment", "span").agg(
+        F.max("pos").alias("pos"), *[F.max(F.greatest(c, f"{c}_before")).alias(c) for c in maxima]
+    )
+    following = F.lead("pos").over(Window.partitionBy(spec.entity, spec.trip).orderBy("pos"))
+    ranges = placed.select(F.col("pos").alias("lo"), F.coalesce(following, F.col("_end")).alias("hi"), "live", "_lasts")
+    found = greatest_covering(ranges.where("live IS NOT NULL AND NOT _lasts").drop("_lasts"), moments, "live")
+    states = numbered(found.withColumn("live", F.greatest("live", "_lasting")).select(
+        spec.entity, "moment", F.col(f"live.{spec.trip}").alias(spec.last_trip), F.col("_last").alias(spec.last_event),
         F.col(f"live.{spec.arrival}").alias(spec.arrival), F.col(f"live.{spec.departure}").alias(spec.departure),
     ), spec.entity, "moment")
     # Neighbours are joined by number, so a busy widget needs no window of its own.

@@ -249,6 +249,8 @@ def peak_onsite_of(log: DataFrame) -> DataFrame:
     days = first_and_last.where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("day"))
     midnights = days.select(F.col("day").cast("timestamp_ntz").alias("at"), F.lit(0).alias("n"))
     changes = moves.unionByName(midnights).groupBy("at").agg(F.sum("n").alias("n")).withColumn("hour", F.floor(epoch_micros(F.col("at")) / HOUR_MICROS))
+    # Stated for both uses, this lets them share one shuffle; the join would infer it for one only.
+    changes = changes.where(F.col("hour").isNotNull())
     earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = changes.groupBy("hour").agg(F.sum("n").alias("n")).select("hour", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     within = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)

@@ -7,6 +7,7 @@ from helpers import events_df, spark_bag
 from test_derivation_cases import CASES
 
 from statewright.operators import derive, timeline
+from statewright.plans.occupancy import peak_onsite_of
 from statewright.plans import derivation, maintenance
 from statewright.plans.catalog import JOBS
 from statewright.plans.common import tables
@@ -107,6 +108,13 @@ def test_state_over_time_shuffles_the_log_once(spark):
     assert text.count("Exchange") == 1, text
 
 
+def test_peak_onsite_derives_the_spans_once(spark):
+    peaks = peak_onsite_of(events_df(spark, CASES))
+    assert peaks.collect()
+    final = plan(peaks).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(at#", final)) == 1, final
+
+
 @pytest.mark.parametrize("clock", ["recorded_at", "event_date"])
 def test_a_widget_has_the_same_states_spread_or_not(spark, clock):
     # Made up for the test: cancellations that bring older trips back, at shared moments.
